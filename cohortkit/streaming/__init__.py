@@ -1,0 +1,8 @@
+"""Incremental use.
+
+The analyses are batch jobs over a data-mart snapshot: every cohort stage is
+a function of whole patient histories (first index date, distinct death
+dates, nearest vital to the index), so a new snapshot is processed by
+rerunning the stage job into a fresh stage folder.  No operator here keeps
+streaming state.
+"""
