@@ -27,6 +27,7 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", "8g")
     return builder.getOrCreate()
 
 
