@@ -261,6 +261,11 @@ def _efron(rows, p: int):
         h0 = 0.0
         h1 = np.zeros(p)
         v_t = np.zeros((p, p))
+        # hazard increments: dL = sum wbar/den and sum wbar*mean/den, over all
+        # d Efron terms (rows still at risk after t) and weighted by (1 - l/d)
+        # (the tied event rows themselves, whose risk shrinks term by term)
+        dl1 = np.zeros(p)
+        dl0_ev, dl1_ev = 0.0, np.zeros(p)
         for l in range(d):
             f = l / d
             den = s0[i] - f * a0
@@ -273,7 +278,10 @@ def _efron(rows, p: int):
             h0 += wbar / den
             h1 += wbar * num1 / den
             v_t += wbar * v
-        per_time.append((r["time"], d, r["dw"], h0, h1, v_t))
+            dl1 += wbar * num1 / den ** 2
+            dl0_ev += (1 - f) * wbar / den
+            dl1_ev += (1 - f) * wbar * num1 / den ** 2
+        per_time.append((r["time"], d, r["dw"], h0, h1, v_t, dl1, dl0_ev, dl1_ev))
     return loglik, score, info, per_time
 
 
@@ -365,11 +373,16 @@ def cox_robust_report(data: DataFrame, covs: Sequence[str], weight: str) -> Data
     events = [pt for pt in fit["per_time"] if pt is not None]
     h0c, h1c = 0.0, np.zeros(p)
     cum = []
-    for t, d, dw, h0, h1, _ in events:
+    for t, d, dw, h0, h1, _v, dl1, dl0_ev, dl1_ev in events:
+        # censored rows at t: increments through t; event rows at t: through
+        # the previous event time plus their own Efron-weighted share of t
+        ev0, ev1 = h0c + dl0_ev, h1c + dl1_ev
         h0c += h0
-        h1c = h1c + h1
-        cum.append((float(t), float(h0), float(h0c), *[float(v) for v in h1c], *[float(v) for v in (h1 / h0)]))
-    cols = ["t", "h0", "H0", *[f"H1_{j}" for j in range(p)], *[f"xbar_{j}" for j in range(p)]]
+        h1c = h1c + dl1
+        cum.append((float(t), float(h0c), *[float(v) for v in h1c], float(ev0), *[float(v) for v in ev1],
+                    *[float(v) for v in (h1 / dw)]))
+    cols = ["t", "cum_h0", *[f"cum_h1_{j}" for j in range(p)], "ev_h0", *[f"ev_h1_{j}" for j in range(p)],
+            *[f"xbar_{j}" for j in range(p)]]
     cum_df = spark.createDataFrame(cum, ", ".join(f"{c} double" for c in cols))
     # as-of lookup: cumulative hazard sums at the last event time <= each patient's time
     base = data.select("time", "status", F.col(weight).cast("double").alias("w"),
@@ -387,8 +400,10 @@ def cox_robust_report(data: DataFrame, covs: Sequence[str], weight: str) -> Data
     u = []
     for k in range(p):
         ev = F.when(F.col("status") == 1, F.col(f"x_{k}") - F.col(f"ex_{k}")).otherwise(0.0)
-        at_risk = risk * (F.col(f"x_{k}") * F.coalesce(F.col("c.H0"), F.lit(0.0))
-                          - F.coalesce(F.col(f"c.H1_{k}"), F.lit(0.0)))
+        ev_row = F.col("status") == 1
+        l0 = F.when(ev_row, F.col("c.ev_h0")).otherwise(F.col("c.cum_h0"))
+        l1 = F.when(ev_row, F.col(f"c.ev_h1_{k}")).otherwise(F.col(f"c.cum_h1_{k}"))
+        at_risk = risk * (F.col(f"x_{k}") * F.coalesce(l0, F.lit(0.0)) - F.coalesce(l1, F.lit(0.0)))
         u.append((ev - at_risk).alias(f"u_{k}"))
     uu = j.select("w", *u)
     sums = uu.agg(*[F.sum(F.col("w") * F.col("w") * F.col(f"u_{a}") * F.col(f"u_{b}")).alias(f"s_{a}_{b}")
@@ -429,7 +444,7 @@ def zph_test(data: DataFrame, covs: Sequence[str], km_all: DataFrame) -> DataFra
     u2 = np.zeros(p)
     i12 = np.zeros((p, p))
     i22 = np.zeros((p, p))
-    for (t, d, dw, h0, h1, v_t), g in zip(events, gc):
+    for (t, d, dw, h0, h1, v_t, *_), g in zip(events, gc):
         # Schoenfeld residuals summed over the events at t: sum of event x minus
         # the Efron means of the d tied terms (h1 is their sum)
         resid = u_by_time[t] - h1

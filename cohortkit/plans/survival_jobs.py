@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import flag
 from cohortkit.operators import survival as V
+from cohortkit.operators import weighting as W
 from cohortkit.plans.study import CohortStudy
 
 COX_COVARIATES = ("age_at_dx_date1", "riluzole_ind", "riluzole_dur")
@@ -79,3 +80,32 @@ def aft_models(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_model_aic(spark: SparkSession, root: str) -> DataFrame:
     return V.survival_aic(_cox_data(spark, root), COX_COVARIATES)
+
+
+def propensity_score(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of drug exposure given age at diagnosis and sex (logistic model)."""
+    s = _s(spark, root).filter(F.col("age_at_dx_date1").isNotNull()).withColumn("sex_f", flag(F.col("sex") == "F"))
+    return W.propensity_scores(s.withColumn("riluzole_ind", F.col("riluzole_ind").cast("int")), "riluzole_ind",
+                               ("age_at_dx_date1", "sex_f"))
+
+
+def ipw_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Average-treatment-effect weights from the propensity score, with per-arm effective sizes."""
+    return W.ipw_weights(propensity_score(spark, root))
+
+
+def _weighted_rows(spark, root) -> DataFrame:
+    s = _s(spark, root).withColumn("sex_f", flag(F.col("sex") == "F"))
+    return s.join(ipw_weights(spark, root).select("patid", "w"), "patid")
+
+
+def covariate_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised mean differences of age and sex before and after weighting."""
+    return W.covariate_balance(_weighted_rows(spark, root), "riluzole_ind", "w", ("age_at_dx_date1",), ("sex_f",))
+
+
+def weighted_cox_robust(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted Cox model of death on exposure and age with the sandwich variance."""
+    covs = ("riluzole_ind", "age_at_dx_date1")
+    d = complete(_weighted_rows(spark, root), covs).select("patid", "time", "status", "w", *covs)
+    return V.cox_robust_report(d, covs, "w")

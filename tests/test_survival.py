@@ -185,3 +185,41 @@ def test_survival_model_aic_ranks(spark):
     full = sorted((r for r in rows if r.likelihood == "full"), key=lambda r: r.rank)
     assert [r.rank for r in full] == [1, 2, 3, 4]
     assert all(a.aic <= b.aic for a, b in zip(full, full[1:]))
+
+
+def test_weighted_cox_robust_variance_matches_brute_force(spark):
+    # distinct event times, so Efron and Breslow agree and score residuals have a closed form
+    rows = [(1, 2.0, 1, 60.0, 1.0, 1.5), (2, 3.0, 1, 70.0, 0.0, 0.7), (3, 4.0, 0, 55.0, 1.0, 2.0),
+            (4, 5.0, 1, 80.0, 0.0, 1.1), (5, 6.0, 0, 49.0, 1.0, 0.9), (6, 7.0, 1, 66.0, 0.0, 1.3),
+            (7, 8.0, 1, 90.0, 1.0, 0.6), (8, 9.0, 0, 58.0, 0.0, 1.8), (9, 10.0, 1, 62.0, 1.0, 1.0),
+            (10, 11.0, 0, 75.0, 1.0, 0.8), (11, 12.0, 1, 68.0, 0.0, 1.2), (12, 13.0, 1, 52.0, 1.0, 1.4)]
+    df = spark.createDataFrame(rows, "patid long, time double, status int, age double, trt double, w double")
+    covs = ("trt", "age")
+    fit = V.cox_fit(df, covs, weight="w")
+    arr = np.array([r[1:] for r in rows])
+    t, d, w = arr[:, 0], arr[:, 1], arr[:, 4]
+    x = arr[:, [3, 2]] - fit["means"]
+    risk = np.exp(x @ fit["beta"])
+    info = np.zeros((2, 2))
+    xbar = {}
+    for tj in t[d == 1]:
+        r = t >= tj
+        s0 = np.sum(w[r] * risk[r])
+        s1 = (w[r] * risk[r]) @ x[r]
+        s2 = (x[r] * (w[r] * risk[r])[:, None]).T @ x[r]
+        xbar[tj] = (s1 / s0, 1.0 / s0)
+        wi = w[t == tj].sum()
+        info += wi * (s2 / s0 - np.outer(s1 / s0, s1 / s0))
+    u = np.zeros((len(t), 2))
+    for i in range(len(t)):
+        if d[i] == 1:
+            u[i] += x[i] - xbar[t[i]][0]
+        for tj in t[d == 1]:
+            if tj <= t[i]:
+                wj = w[t == tj].sum()
+                u[i] -= risk[i] * (x[i] - xbar[tj][0]) * wj * xbar[tj][1]
+    inv = np.linalg.inv(info)
+    robust = inv @ ((u * (w * w)[:, None]).T @ u) @ inv
+    got = {r.term: r for r in V.cox_robust_report(df, covs, "w").collect()}
+    assert abs(got["trt"].robust_se - math.sqrt(robust[0, 0])) < 1e-6 * math.sqrt(robust[0, 0])
+    assert abs(got["age"].robust_se - math.sqrt(robust[1, 1])) < 1e-6 * math.sqrt(robust[1, 1])
