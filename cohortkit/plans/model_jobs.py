@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import flag
+from cohortkit.operators import classify as C
 from cohortkit.operators import regression as R
 from cohortkit.plans.study import CohortStudy
 
@@ -112,3 +113,18 @@ def bidirectional_stepwise_aic(spark: SparkSession, root: str) -> DataFrame:
 
 def glm_scoring(spark: SparkSession, root: str, threshold: float = 0.2) -> DataFrame:
     return R.score_logistic(CohortStudy(spark, root).analytic(), "mort_1yr", [AGE], threshold=threshold)
+
+
+def confusion_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and rates of the one-year mortality scores at threshold 0.2."""
+    return C.confusion_metrics(glm_scoring(spark, root))
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """ROC curve of the one-year mortality scores."""
+    return C.roc_curve(glm_scoring(spark, root))
+
+
+def optimal_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Best ROC thresholds by sensitivity/specificity balance and by distance to the perfect corner."""
+    return C.optimal_cutoff(roc_curve(spark, root))
