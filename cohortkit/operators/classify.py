@@ -82,3 +82,37 @@ def optimal_cutoff(roc: DataFrame) -> DataFrame:
                 .select(F.lit(name).alias("criterion"), "threshold", "value", "sensitivity", "specificity"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+Z975 = 1.959964
+
+
+def auc_delong(scored: DataFrame, score: str = "predicted", label: str = "actual") -> DataFrame:
+    """AUC (ties count one half) with the DeLong variance from placement values.
+
+    Placement values depend only on a row's score, so they are computed once
+    per distinct score from the cumulative label counts and weighted by the
+    number of rows at that score.
+    """
+    rows = scored.filter(F.col(score).isNotNull() & F.col(label).isNotNull()).select(
+        F.col(score).cast("double").alias("s"), F.when(F.col(label) == 1, 1).otherwise(0).alias("pos"),
+        F.when(F.col(label) == 0, 1).otherwise(0).alias("neg"))
+    tot = rows.agg(F.sum("pos").alias("m"), F.sum("neg").alias("n")).first()
+    m, n = int(tot["m"] or 0), int(tot["n"] or 0)
+    schema = "m bigint, n bigint, auc double, se double, ci_lo double, ci_hi double"
+    if not m or not n:
+        return scored.sparkSession.createDataFrame([(m, n, None, None, None, None)], schema)
+    cum = cumulative_by_value(rows, "s", weights=["pos", "neg"])
+    v10 = (F.col("neg_below") + 0.5 * F.col("neg")) / float(n)
+    v01 = (F.lit(float(m)) - F.col("pos_below") - 0.5 * F.col("pos")) / float(m)
+    s = cum.agg(F.sum(F.col("pos") * v10).alias("a1"), F.sum(F.col("pos") * v10 * v10).alias("a2"),
+                F.sum(F.col("neg") * v01).alias("b1"), F.sum(F.col("neg") * v01 * v01).alias("b2")).first()
+    auc = s["a1"] / m
+    var10 = (s["a2"] - m * auc * auc) / (m - 1) if m > 1 else math.nan
+    mean01 = s["b1"] / n
+    var01 = (s["b2"] - n * mean01 * mean01) / (n - 1) if n > 1 else math.nan
+    var = var10 / m + var01 / n
+    se = math.sqrt(max(var, 0.0)) if math.isfinite(var) else None
+    lo = max(0.0, auc - Z975 * se) if se is not None else None
+    hi = min(1.0, auc + Z975 * se) if se is not None else None
+    return scored.sparkSession.createDataFrame([(m, n, auc, se, lo, hi)], schema)

@@ -60,3 +60,11 @@ SELECT vitalid, patid, measure_date, wt,
             ELSE wp + (wq - wp) * date_diff('day', dp, measure_date) / date_diff('day', dp, dq) END AS wt_interp
 FROM n
 """
+
+POWER_TRANSFORMS_SQL = """
+WITH v AS (SELECT DISTINCT vitalid, original_bmi AS x FROM vital WHERE original_bmi > 0)
+SELECT vitalid, 'none' AS transform, x AS value FROM v
+UNION ALL SELECT vitalid, 'log', ln(x) FROM v
+UNION ALL SELECT vitalid, 'sqrt', sqrt(x) FROM v
+UNION ALL SELECT vitalid, 'cbrt', cbrt(x) FROM v
+"""

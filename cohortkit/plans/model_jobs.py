@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import flag
 from cohortkit.operators import classify as C
 from cohortkit.operators import regression as R
+from cohortkit.operators import sampling as S
 from cohortkit.plans.study import CohortStudy
 
 AGE, DUR = "age_at_dx_date1", "riluzole_dur"
@@ -128,3 +129,19 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 def optimal_cutoff(spark: SparkSession, root: str) -> DataFrame:
     """Best ROC thresholds by sensitivity/specificity balance and by distance to the perfect corner."""
     return C.optimal_cutoff(roc_curve(spark, root))
+
+
+def auc_delong_ci(spark: SparkSession, root: str) -> DataFrame:
+    """AUC of the one-year mortality scores with its DeLong standard error and interval."""
+    return C.auc_delong(glm_scoring(spark, root))
+
+
+def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Seeded 70/30 split of the analytic patients, stable across partitionings."""
+    return S.train_test_split(CohortStudy(spark, root).analytic(), "patid", seed)
+
+
+def random_row_sample(spark: SparkSession, root: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """A reproducible sample of n analytic patients (same rows for a seed on any partitioning)."""
+    a = CohortStudy(spark, root).analytic().select("patid", "dx_date1", "riluzole_dur", "outcome_status")
+    return S.random_rows(a, "patid", n, seed)

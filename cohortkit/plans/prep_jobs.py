@@ -51,3 +51,9 @@ def locf_imputation(spark: SparkSession, root: str) -> DataFrame:
 def linear_interpolation(spark: SparkSession, root: str) -> DataFrame:
     """Missing weights interpolated linearly in time between a patient's neighbouring readings."""
     return C.linear_interpolate(_series(spark, root), "patid", "measure_date", "vitalid", "wt", "wt_interp")
+
+
+def power_transforms(spark: SparkSession, root: str) -> DataFrame:
+    """Log, square-root and cube-root transforms of recorded BMI, stacked by transform."""
+    v = DataMart(spark, root).vital.select("vitalid", "original_bmi").dropDuplicates(["vitalid"])
+    return C.power_transforms(v, "original_bmi", "vitalid")
