@@ -68,3 +68,14 @@ UNION ALL SELECT vitalid, 'log', ln(x) FROM v
 UNION ALL SELECT vitalid, 'sqrt', sqrt(x) FROM v
 UNION ALL SELECT vitalid, 'cbrt', cbrt(x) FROM v
 """
+
+PATIENT_BMI_ABSTRACTION_SQL = """
+WITH v AS (SELECT DISTINCT vitalid, patid, measure_date, original_bmi AS x FROM vital WHERE original_bmi IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY patid ORDER BY measure_date, vitalid) AS rf,
+             row_number() OVER (PARTITION BY patid ORDER BY measure_date DESC, vitalid) AS rl FROM v)
+SELECT patid, count(*) AS n_readings, min(measure_date) AS first_date, max(measure_date) AS last_date,
+       date_diff('day', min(measure_date), max(measure_date)) AS span_days,
+       max(CASE WHEN rf = 1 THEN x END) AS bmi_first, max(CASE WHEN rl = 1 THEN x END) AS bmi_last,
+       quantile_cont(x, 0.5) AS bmi_median
+FROM r GROUP BY patid
+"""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortkit.functions.columns import flag
 from cohortkit.operators import cleaning as C
+from cohortkit.operators import reduction as R
 from cohortkit.plans.cohort_jobs import als_riluzole_augmented
 from cohortkit.sources.cdm import DataMart
 
@@ -57,3 +60,22 @@ def power_transforms(spark: SparkSession, root: str) -> DataFrame:
     """Log, square-root and cube-root transforms of recorded BMI, stacked by transform."""
     v = DataMart(spark, root).vital.select("vitalid", "original_bmi").dropDuplicates(["vitalid"])
     return C.power_transforms(v, "original_bmi", "vitalid")
+
+
+def regression_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Patient BMI with nulls filled by a least-squares prediction from age, sex and exposure."""
+    aug = als_riluzole_augmented(spark, root).withColumn("sex_f", flag(F.col("sex") == "F"))
+    return C.regression_impute(aug, "bmi", "patid", ("age_at_dx_date1", "sex_f", "riluzole_ind"))
+
+
+def patient_bmi_abstraction(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: number of BMI readings, first and last reading and date, span and median."""
+    v = DataMart(spark, root).vital.select("vitalid", "patid", "measure_date", "original_bmi")
+    v = v.filter(F.col("original_bmi").isNotNull()).dropDuplicates(["vitalid"])
+    return C.first_last_summary(v, "patid", "measure_date", "vitalid", "original_bmi", "bmi")
+
+
+def pca_reduction(spark: SparkSession, root: str) -> DataFrame:
+    """Principal components of standardised age, exposure duration, BMI, height and weight."""
+    return R.principal_components(als_riluzole_augmented(spark, root),
+                                  ("age_at_dx_date1", "riluzole_dur", "bmi", "ht", "wt"))

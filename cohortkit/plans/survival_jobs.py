@@ -109,3 +109,18 @@ def weighted_cox_robust(spark: SparkSession, root: str) -> DataFrame:
     covs = ("riluzole_ind", "age_at_dx_date1")
     d = complete(_weighted_rows(spark, root), covs).select("patid", "time", "status", "w", *covs)
     return V.cox_robust_report(d, covs, "w")
+
+
+ADJUSTED_COVARIATES = ("riluzole_ind", "age_at_dx_date1", "bmi", "cci_tot", "rgs_weak", "speech_abn", "nutr_supp")
+
+
+def adjusted_cox_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Cox model of death on exposure adjusted for baseline BMI, comorbidity, function and symptoms."""
+    study = CohortStudy(spark, root)
+    s = survival_rows(study.analytic())
+    d = (s.join(study.bmi().select("patid", "bmi"), "patid")
+         .join(study.cci().select("patid", "cci_tot"), "patid")
+         .join(study.flags().select("patid", "rgs_weak", "speech_abn"), "patid")
+         .join(study.endpoints().select("patid", "nutr_supp"), "patid"))
+    d = complete(d, ADJUSTED_COVARIATES).select("patid", "time", "status", *ADJUSTED_COVARIATES)
+    return V.cox_report(d, ADJUSTED_COVARIATES)
