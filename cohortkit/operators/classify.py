@@ -116,3 +116,36 @@ def auc_delong(scored: DataFrame, score: str = "predicted", label: str = "actual
     lo = max(0.0, auc - Z975 * se) if se is not None else None
     hi = min(1.0, auc + Z975 * se) if se is not None else None
     return scored.sparkSession.createDataFrame([(m, n, auc, se, lo, hi)], schema)
+
+
+def kfold_auc(design: DataFrame, response: str, predictors, key: str, k: int, seed: int) -> DataFrame:
+    """k-fold cross-validated AUC of a logistic model: one row per fold and fold 0 for pooled scores.
+
+    Folds deal the rows out in the order of a seeded hash of the key, so fold
+    sizes differ by at most one and assignment is stable under any
+    partitioning.  The design is materialised once; each fold's fit is
+    the distributed IRLS over the other folds.
+    """
+    from cohortkit.operators.glm import INTERCEPT, ModelSpec, fit_many, linear_predictor, logistic
+    from cohortkit.operators.sampling import balanced_folds
+    from cohortkit.session import cut_lineage
+
+    cols = [INTERCEPT, *predictors]
+    rows = design.filter(F.col(response).isNotNull())
+    for c in predictors:
+        rows = rows.filter(F.col(c).isNotNull())
+    rows = cut_lineage(balanced_folds(rows.select(key, response, *predictors), key, k, seed))
+    scored = None
+    for f in range(1, k + 1):
+        fit = fit_many(rows.filter(F.col("fold") != f), response, [ModelSpec(cols)], "binomial")[0]
+        part = rows.filter(F.col("fold") == f).select(
+            "fold", F.col(response).cast("int").alias("actual"),
+            logistic(linear_predictor(cols, fit.beta)).alias("predicted"))
+        scored = part if scored is None else scored.unionByName(part)
+    scored = cut_lineage(scored)
+    out = []
+    for f in range(0, k + 1):
+        part = scored if f == 0 else scored.filter(F.col("fold") == f)
+        r = auc_delong(part).first()
+        out.append((f, r["m"] + r["n"], r["auc"]))
+    return design.sparkSession.createDataFrame(out, "fold int, n_test bigint, auc double")

@@ -145,3 +145,9 @@ def random_row_sample(spark: SparkSession, root: str, n: int = 5, seed: int = 42
     """A reproducible sample of n analytic patients (same rows for a seed on any partitioning)."""
     a = CohortStudy(spark, root).analytic().select("patid", "dx_date1", "riluzole_dur", "outcome_status")
     return S.random_rows(a, "patid", n, seed)
+
+
+def kfold_cross_validation(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """5-fold cross-validated AUC of one-year mortality on age and exposure, per fold and pooled."""
+    a = CohortStudy(spark, root).analytic()
+    return C.kfold_auc(a, "mort_1yr", (AGE, "riluzole_ind"), "patid", k, seed)

@@ -79,3 +79,8 @@ def pca_reduction(spark: SparkSession, root: str) -> DataFrame:
     """Principal components of standardised age, exposure duration, BMI, height and weight."""
     return R.principal_components(als_riluzole_augmented(spark, root),
                                   ("age_at_dx_date1", "riluzole_dur", "bmi", "ht", "wt"))
+
+
+def cooks_distance_correction(spark: SparkSession, root: str) -> DataFrame:
+    """Patient BMI with Cook's distance under an intercept-only Gamma model; influential values nulled."""
+    return C.cooks_distance_gamma(als_riluzole_augmented(spark, root), "bmi", "patid")

@@ -58,3 +58,32 @@ def test_regression_imputation_matches_lstsq(spark, augmented_pd):
 def test_patient_bmi_abstraction_matches_sql(spark, root):
     assert_same(P.patient_bmi_abstraction(spark, data_dir(root)), duck(data_dir(root)),
                 Q.PATIENT_BMI_ABSTRACTION_SQL, digits=9)
+
+
+def test_cooks_distance_matches_closed_form(spark, augmented_pd):
+    d = augmented_pd[augmented_pd.bmi > 0]
+    x = d.bmi.astype(float).to_numpy()
+    n, mu = len(x), x.mean()
+    r = (x - mu) / mu
+    phi = (r * r).sum() / (n - 1)
+    cd = r * r * (1 / n) / (phi * (1 - 1 / n) ** 2)
+    got = {g.patid: g for g in P.cooks_distance_correction(spark, data_dir(ROOT)).collect()}
+    assert len(got) == n
+    for pid, xi, ci in zip(d.patid, x, cd):
+        g = got[pid]
+        assert g.cooksd == pytest.approx(ci, rel=1e-9)
+        assert (g.bmi_corrected is None) == (ci >= 0.1)
+
+
+def test_kfold_laws(spark, augmented_pd):
+    from cohortkit.plans import model_jobs as M
+
+    rows = {r.fold: r for r in M.kfold_cross_validation(spark, data_dir(ROOT)).collect()}
+    assert set(rows) == {0, 1, 2, 3, 4, 5}
+    n = rows[0].n_test
+    assert sum(rows[f].n_test for f in range(1, 6)) == n
+    sizes = [rows[f].n_test for f in range(1, 6)]
+    assert max(sizes) - min(sizes) <= 1 + 3 * np.sqrt(n) / 5
+    assert all(r.auc is None or 0.0 <= r.auc <= 1.0 for r in rows.values())
+    again = {r.fold: r.n_test for r in M.kfold_cross_validation(spark, data_dir(ROOT)).collect()}
+    assert again == {f: r.n_test for f, r in rows.items()}
