@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 # each).  The table is emptied when full, so results never depend on it.
 WORD_CACHE = 1_000_000
 
-# A word of Latin-1 letters, perhaps with one full stop or comma behind it.
-# Normalising such a word only lower-cases it, and splitting leaves it whole.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Latin-1 letters, perhaps with a run of ASCII punctuation behind them.
+# Normalising such a word only lower-cases it, and splitting cuts it there.
+# Quotes and the brackets of special tokens are left to the whole tokenizer.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{}~]*)")
 
 
 def byte_letters() -> dict[int, int]:
@@ -59,8 +60,9 @@ class WordEncoder:
             return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         stem = found[1].lower()
         if stem != word:
-            ids = self.known.get(stem) or self.word(stem)
-            return ids + self.word_end(found[2]) if found[2] else ids
+            if stem not in self.known:
+                self.known[stem] = self.word(stem)
+            return self.known[stem] + self.word_end(found[2]) if found[2] else self.known[stem]
         if not stem.isascii():
             stem = stem.encode().decode("latin-1").translate(self.letters)
         return b"".join([token.id.to_bytes(4, "little") for token in self.merge(stem)])
