@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.common import documents
 from cohortkit.llm.mixing import mix_sources, smoothed_shares
+from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.packing import pack_sequences
 from cohortkit.llm.records import read_token_records, write_token_records
 from cohortkit.session import new_run_dir
@@ -37,6 +38,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset", "boundary")
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of four-word shingles are at least 80 percent alike."""
+    return near_duplicates(documents(spark, folder))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Order all documents so that sources keep to shares smoothed by a square root."""
     docs = documents(spark, folder)

@@ -53,7 +53,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4
     tokens = encode_documents(docs, tokenizer, end_id)
     totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row for each partition
     starts = totals.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
-    placed = tokens.join(starts, "part").withColumn("at", F.col("part_start") + F.col("before"))
+    placed = tokens.join(F.broadcast(starts), "part").withColumn("at", F.col("part_start") + F.col("before"))
     end = F.col("at") + F.col("n_tokens")
 
     def piece(k):

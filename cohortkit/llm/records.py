@@ -114,7 +114,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     totals = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))  # one row for each file
     before = totals.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("shard_start"))
-    return (index.join(before, "shard").withColumn("start", F.col("shard_start") + F.col("start_in_shard"))
+    return (index.join(F.broadcast(before), "shard").withColumn("start", F.col("shard_start") + F.col("start_in_shard"))
             .drop("shard_start", "start_in_shard"))
 
 
