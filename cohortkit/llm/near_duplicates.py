@@ -68,24 +68,32 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     return materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH), "sketches")
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard estimates from rows of registers, less the agreements that chance explains."""
-    used = ((a != EMPTY) | (b != EMPTY)).sum(1)
-    share = ((a == b) & (a != EMPTY)).sum(1) / np.maximum(used, 1)
-    return (share - CHANCE) / (1 - CHANCE)
+def estimated_similarity(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Jaccard estimates from rows of registers, less the agreements that chance explains, and the registers used."""
+    used = np.maximum(((a != EMPTY) | (b != EMPTY)).sum(1), 1)
+    share = ((a == b) & (a != EMPTY)).sum(1) / used
+    return (share - CHANCE) / (1 - CHANCE), used
 
 
-def with_estimates(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Add ``estimate`` to pairs (a, b) of ids."""
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose estimate lies at most five standard errors under ``least``.
+
+    The registers hold a sample of the union, drawn without replacement, so
+    the error vanishes as the union gets as small as the registers' number.
+    """
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
-                yield pa.record_batch({"a": batch["a"], "b": batch["b"], "estimate": estimated_similarity(a, b)})
+                share, used = estimated_similarity(a, b)
+                union = np.maximum((batch["na"].to_numpy() + batch["nb"].to_numpy()) / (1 + least), used + 1)
+                error = np.sqrt(least * (1 - least) / used * (1 - used / union))
+                likely = pa.array(share >= least - 5 * error - 1 / used)
+                yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(likely)
 
-    of = sketches.select("id", "registers")
-    return (pairs.join(of.toDF("a", "ra"), "a").join(of.toDF("b", "rb"), "b").select("a", "b", "ra", "rb")
-            .mapInArrow(estimate, "a long, b long, estimate double"))
+    of = sketches.select("id", "registers", "n_shingles")
+    return (pairs.join(of.toDF("a", "ra", "na"), "a").join(of.toDF("b", "rb", "nb"), "b").select("a", "b", "ra", "rb", "na", "nb")
+            .mapInArrow(estimate, "a long, b long"))
 
 
 def with_similarity(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -112,17 +120,40 @@ def with_similarity(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
             .select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long, common long, total long"))
 
 
+def with_shareable(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(id, size, shared): each node's shingles, and how many of them any other of ``nodes`` has.
+
+    Shingles that a task has seen twice are sent on once, so those of a large
+    group of copies cost no more than those of one document.
+    """
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in utf8_slices(batch["text"]):
+                sets = shingle_sets(data, offsets, words)
+                owner = np.repeat(batch["id"].to_numpy()[first:first + len(sets)], [len(x) for x in sets])
+                found, at, n = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+                yield pa.record_batch({"shingle": found.view(np.int64), "id": owner[at], "n": n})
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(nodes.select("id"), "id", "left_semi")
+    own = (texts.mapInArrow(counts, "shingle long, id long, n long").groupBy("shingle")
+           .agg(F.sum("n").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+    return (nodes.join(own, "id", "left")
+            .select("id", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataFrame:
     """Components of documents linked by ``100 * intersection >= percent * union`` of their shingle sets.
 
     Returns doc_id, n_shingles, component_id (the least doc_id of the
     component) and kept (whether that is the row's own).  Equal sets are one
-    node from the start, so copies are never paired.  In each band's bucket all
-    documents are compared with its least one only.  Those far from it
-    (similarity under 0.6 cannot be near anything that is near it) are split
-    by a second band and compared among themselves; those in between are also
-    compared with what is near it.  So a group of copies of any size costs a
-    linear number of comparisons, and no bucket is capped.
+    node from the start, so copies are never paired.  In each band's bucket
+    all documents are compared with its head only: the one whose bands are
+    the most common, which is the least edited of a group of near copies.
+    That joins all but a few.  For those that their bucket's head leaves
+    apart, the shingles that no other document has bound the similarity with
+    any of them; only pairs within that bound are compared.  So groups of
+    near copies and common passages cost few comparisons, and no bucket is
+    capped.
 
     Texts without words, null ones included, are linked with nothing.  A row
     without an id is its own component (null).  Rows that share an id are one
@@ -135,41 +166,31 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
     single = materialise(sketches.join(members.filter("id = node and n_shingles > 0").select("id").distinct(), "id", "left_semi")
                          .dropDuplicates(["id"]), "nodes")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Links among pairs, after the estimate has ruled out most of the others."""
-        likely = materialise(with_estimates(pairs, single), "estimates")
-        checked = materialise(with_similarity(likely.filter("estimate >= 0.5"), docs, words)
-                              .groupBy("a", "b").agg(F.max((F.col("common") * 100 >= F.col("total") * percent).cast("int")).alias("link"),
-                                                     F.max(F.col("common") / F.col("total")).alias("similarity")), "similar")
-        return checked
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar; the estimate rules out most others beforehand."""
+        likely = materialise(likely_pairs(pairs, single, percent / 100), "likely")
+        compared = with_similarity(likely, docs, words)
+        return materialise(compared.filter(F.col("common") * 100 >= F.col("total") * percent).select("a", "b").distinct(), "links")
 
     rows = single.select("id", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1").select("band", "head")
-    held = materialise(rows.join(buckets, "band"), "buckets")
-    near = similar(held.filter("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
-    links = near.filter("link = 1").select("a", "b")
-    first = connected_components(links)
+    shared = materialise(rows.join(rows.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "band"), "buckets")
+    common = shared.groupBy("id").agg(F.struct(F.sum("n"), -F.col("id")).alias("rank"))
+    heads = shared.join(common, "id").groupBy("band").agg(F.max_by("id", "rank").alias("head"))
+    held = shared.join(heads, "band").select("band", "id", "head")
+    links = linked(held.filter("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
 
-    # What its bucket's head leaves open: members of other components.
-    placed = (held.join(near.select(F.col("a").alias("id"), F.col("b").alias("head"), "link", "similarity"), ["id", "head"], "left")
-              .join(first, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("band")
-    open_rows = materialise(placed.join(mixed, "band", "left_semi").withColumn(
-        "zone", F.when((F.col("id") == F.col("head")) | (F.col("link") == 1), "near").when(F.col("similarity") >= 0.6, "between")
-        .otherwise("far")).select("band", "id", "component", "zone"), "open")
-    apart = open_rows.filter("zone <> 'near'").join(single.select("id", "bands"), "id")
-    split = apart.select("id", "component", "band", F.explode("bands").alias("other")).filter("band < other")
-    twice = split.groupBy("band", "other").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    split = split.join(twice.select("band", "other"), ["band", "other"], "left_semi")
-
-    def across(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        other = right.select(*on, F.col("id").alias("b"), F.col("component").alias("c"))
-        return left.join(other, on).filter("component <> c").select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-
-    rest = across(split, split, ["band", "other"]).union(
-        across(open_rows.filter("zone = 'between'"), open_rows.filter("zone = 'near'"), ["band"])).distinct()
-    more = similar(rest).filter("link = 1").select("a", "b")
-    component = connected_components(links.union(more))
+    first = connected_components(links)
+    placed = shared.select("band", "id").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    apart = materialise(placed.join(mixed.select("band"), "band", "left_semi"), "apart")
+    bounds = materialise(with_shareable(single.select("id", "n_shingles").join(apart.select("id"), "id", "left_semi"), docs, words), "bounds")
+    able = apart.join(bounds.filter(F.col("shared") * 100 >= F.col("size") * percent), "id")
+    other = able.toDF(*[f"{c}_2" for c in able.columns])
+    enough = F.least("shared", "shared_2") * (100 + percent) >= (F.col("size") + F.col("size_2")) * percent
+    rest = (able.join(other, (F.col("band") == F.col("band_2")) & (F.col("id") > F.col("id_2"))
+                      & (F.col("component") != F.col("component_2")) & enough)
+            .select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct())
+    component = connected_components(links.union(linked(rest)))
     return (members.join(component.withColumnRenamed("id", "node"), "node", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "node").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
