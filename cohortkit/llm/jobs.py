@@ -12,6 +12,7 @@ from cohortkit.llm.mixing import mix_sources, smoothed_shares
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.packing import pack_sequences
 from cohortkit.llm.records import read_token_records, write_token_records
+from cohortkit.llm.repeated_strings import remove_repeated_strings
 from cohortkit.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -38,6 +39,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset", "boundary")
 
 
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that strings of 400 bytes found elsewhere cover, and a digest of the rest."""
+    cut = remove_repeated_strings(documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose sets of four-word shingles are at least 80 percent alike."""
     return near_duplicates(documents(spark, folder))
