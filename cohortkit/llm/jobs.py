@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from cohortkit.llm.common import documents
 from cohortkit.llm.mixing import mix_sources, smoothed_shares
 from cohortkit.llm.near_duplicates import near_duplicates
+from cohortkit.llm.neighbours import nearest_neighbours
 from cohortkit.llm.packing import pack_sequences
+from cohortkit.llm.page_language import identify_languages
+from cohortkit.llm.page_text import extract_main_text
 from cohortkit.llm.records import read_token_records, write_token_records
 from cohortkit.llm.repeated_strings import remove_repeated_strings
+from cohortkit.llm.toxicity import learn_insults, score_toxicity
 from cohortkit.session import new_run_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -57,3 +61,29 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     mixed = mix_sources(docs, smoothed_shares(docs))
     return mixed.select("doc_id", "source", F.length("text").alias("n_chars"), "mix_slot", "mix_block")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, from its text, markup, address and host."""
+    return identify_languages(spark.read.parquet(f"{folder}/pages.parquet"), documents(spark, folder))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents, held out by a checksum of the id, teaches nothing."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    scores = score_toxicity(docs, learn_insults(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "clauses")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
