@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -28,10 +29,26 @@ SAMPLE_ROWS = 20_000
 MOST_TERMS = 5_000
 # Least log-likelihood ratio of a term, so that chance finds none in small samples.
 EVIDENCE = 20.0
-HEAVIEST = 4.0
+HEAVIEST = 8.0
+LEAST_WEIGHT = 1.5
+# Words without news that are added to those of clean texts with a term.
+PRIOR_WORDS = 2_000
 BEGINNINGS = (4, 5, 6)
 
-THREATS = {w: 3.0 for w in "kill hurt murder strangle destroy töten umbringen tuer frapper matar golpear".split()}
+
+class Insult(NamedTuple):
+    """What a term says: ``first`` for occurring at all, ``more`` for each further time, ``drag`` for each word around it.
+
+    ``more`` and ``drag`` are the log-likelihood ratio of two rates.  So a term
+    that clean texts also hold now and then counts where it is dense only.
+    """
+
+    first: float
+    more: float = 0.0
+    drag: float = 0.0
+
+
+THREATS = {w: Insult(3.0) for w in "kill hurt murder strangle destroy töten umbringen tuer frapper matar golpear".split()}
 TARGETS = frozenset("you your u he she they them du dich dir ihr euch tu te toi vous tú usted ustedes vosotros".split())
 NEGATIONS = frozenset("not never no isn't aren't nicht kein keine nie pas jamais nunca jamás".split())
 REPORTS = frozenset("said says called wrote claimed quoted sagte nannte schrieb dit disait dijo llamó escribió".split())
@@ -43,22 +60,31 @@ _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE = re.compile(r"[.!?;:\n]")
 
 
-def terms_of(text: str | None) -> set[str]:
-    """The words of a text, and their beginnings marked with a star."""
-    words = set(_WORD.findall((text or "").lower()))
-    return words | {f"{w[:n]}*" for w in words for n in BEGINNINGS if len(w) > n}
+def forms(word: str) -> Iterator[str]:
+    """The terms that a word may match: itself, and its beginnings marked with a star."""
+    yield word
+    for n in BEGINNINGS:
+        if len(word) > n:
+            yield f"{word[:n]}*"
 
 
 def _count_terms(texts: DataFrame, among: frozenset[str] | None = None) -> DataFrame:
+    """(term, docs, times, words): texts with the term, its occurrences, and all words of those texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
+        seen: dict[str, list[int]] = {}
         for batch in batches:
             for text in batch["text"]:
-                found = terms_of(text.as_py())
-                seen.update(found if among is None else found & among)
-        yield pa.record_batch({"term": pa.array(list(seen), pa.string()), "n": pa.array(list(seen.values()), pa.int64())})
+                words = _WORD.findall((text.as_py() or "").lower())
+                for term, n in Counter(f for w in words for f in forms(w) if among is None or f in among).items():
+                    sums = seen.setdefault(term, [0, 0, 0])
+                    for k, x in enumerate((1, n, len(words))):
+                        sums[k] += x
+        docs, times, words = zip(*seen.values()) if seen else ((), (), ())
+        yield pa.record_batch({"term": pa.array(list(seen), pa.string()), **{
+            name: pa.array(x, pa.int64()) for name, x in (("docs", docs), ("times", times), ("words", words))}})
 
-    return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(count, "term string, docs long, times long, words long")
+    return counts.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("docs", "times", "words")])
 
 
 def evidence(a: int, n: int, b: int, m: int) -> float:
@@ -86,7 +112,7 @@ def _one_of_each(labelled: DataFrame) -> DataFrame:
     return signed.dropDuplicates(["toxic", "least"]).dropDuplicates(["toxic", "other"]).select("text", "toxic")
 
 
-def learn_insults(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, float]:
+def learn_insults(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, Insult]:
     """Weights of the terms that mark toxic texts, from about ``rows`` labelled ones.
 
     ``labels`` has doc_id and toxic (0 or 1) for some rows of ``docs`` (doc_id,
@@ -103,38 +129,63 @@ def learn_insults(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
     n, m = toxic.count(), clean.count()
     if not n or not m:
         return {}
-    often = _count_terms(toxic).filter(F.col("n") >= max(3, n // 500)).orderBy(F.desc("n"), "term").limit(20 * MOST_TERMS)
-    found = {r["term"]: r["n"] for r in often.collect()}
-    other = {r["term"]: r["n"] for r in _count_terms(clean, frozenset(found)).collect()}
-    weights = {t: math.log((a + 0.5) / (n + 1) * (m + 1) / (other.get(t, 0) + 0.5)) for t, a in found.items()
-               if a * m > 20 * other.get(t, 0) * n and evidence(a, n, other.get(t, 0), m) >= EVIDENCE}
-    return {t: min(w, HEAVIEST) for t, w in sorted(weights.items(), key=lambda x: (-x[1], x[0]))[:MOST_TERMS]}
-
-
-def clause_weight(clause: str, insults: Mapping[str, float]) -> float:
-    """What the composed transducers give for one clause."""
+    often = _count_terms(toxic).filter(F.col("docs") >= max(3, n // 500)).orderBy(F.desc("docs"), "term").limit(20 * MOST_TERMS)
+    found = {r["term"]: r for r in often.collect()}
+    other = {r["term"]: r for r in _count_terms(clean, frozenset(found)).collect()}
+    counts = {t: tuple(r[c] if r else 0 for r in (own, other.get(t)) for c in ("docs", "times", "words")) for t, own in found.items()}
+    sure = {t: evidence(c[0], n, c[3], m) for t, c in counts.items() if c[0] * m > c[3] * n}
+    chosen: dict[str, Insult] = {}
+    for term in sorted(sure, key=lambda t: (-sure[t], -len(t.rstrip("*")), t)):
+        stem = term.rstrip("*")
+        if sure[term] < EVIDENCE or len(chosen) == MOST_TERMS:
+            break
+        if not chosen.keys().isdisjoint(forms(stem)):
+            continue  # a shorter term marks these texts, and more surely
+        # A beginning must be telling without the longer terms that are chosen already.
+        longer = [counts[t] for t in chosen if term != stem and t.startswith(stem)]
+        docs, times, words, clean_docs, clean_times, clean_words = (x - sum(y) for x, *y in zip(counts[term], *longer))
+        if docs <= 0 or times <= 0 or words <= 0 or evidence(docs, n, max(0, clean_docs), m) < EVIDENCE:
+            continue
+        first = math.log((docs + 0.5) / (n + 1) * (m + 1) / (max(0, clean_docs) + 0.5))
+        if first >= LEAST_WEIGHT:
+            rate = times / words
+            usual = min(rate, (max(0, clean_times) + rate * PRIOR_WORDS) / (max(0, clean_words) + PRIOR_WORDS))
+            chosen[term] = Insult(min(first, HEAVIEST), math.log(rate / usual), rate - usual)
+    return chosen
+
+
+def clause_matches(clause: str, insults: Mapping[str, Insult]) -> list[tuple[str, float]]:
+    """What the composed transducers give for one clause: each insult or threat, and how far it counts."""
     words = _WORD.findall(clause.lower())
-    total, reported, denied, aimed = 0.0, False, -NEAR - 1, -NEAR - 1
+    found, reported, denied, aimed = [], False, -NEAR - 1, -NEAR - 1
     for k, word in enumerate(words):
         reported |= word in REPORTS
         if word in NEGATIONS:
             denied = k
         elif word in TARGETS:
             aimed = k
-        weight = max([insults.get(word, 0.0), *(insults.get(f"{word[:n]}*", 0.0) for n in BEGINNINGS if len(word) > n)])
+        term = next((f for f in forms(word) if f in insults), None)
         near = k - aimed <= NEAR or any(w in TARGETS for w in words[k + 1:k + 1 + NEAR])
-        if not weight and near:
-            weight = THREATS.get(word, 0.0)  # a threat needs somebody whom it is aimed at
-        if weight:
-            total += weight * (DENIED if k - denied <= NEAR else 1) * (QUOTED if reported else 1) * (AIMED if near else 1)
-    return total
+        if term is None and near and word in THREATS:
+            term = word  # a threat needs somebody whom it is aimed at
+        if term is not None:
+            found.append((term, (DENIED if k - denied <= NEAR else 1) * (QUOTED if reported else 1) * (AIMED if near else 1)))
+    return found
+
+
+def text_weight(matches: Mapping[str, float], n_words: int, insults: Mapping[str, Insult]) -> float:
+    """Log-odds that the matches of a text of ``n_words`` words add."""
+    total = 0.0
+    for term, times in matches.items():
+        own = insults.get(term) or THREATS[term]
+        total += own.first * min(times, 1.3) + own.more * max(0.0, times - 1) - own.drag * n_words
+    return max(0.0, total)
 
 
-def score_toxicity(docs: DataFrame, insults: Mapping[str, float], prior: float = 0.1) -> DataFrame:
+def score_toxicity(docs: DataFrame, insults: Mapping[str, Insult], prior: float = 0.1) -> DataFrame:
     """doc_id, score (0 to 1) and clauses (how many weigh anything) of ``doc_id, text``.
 
-    The score is the logistic of the clauses' summed weights over the odds of
-    ``prior``.  Null and empty texts have the prior's score.
+    The score is the logistic of the matches' weights over the odds of ``prior``.  Null and empty texts have the prior's score.
     """
     base = math.log(prior / (1 - prior))
     stems = sorted({t.rstrip("*") for t in insults} | set(THREATS))
@@ -147,7 +198,7 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float], prior: float =
         for batch in batches:
             scores, clauses = [], []
             for value in batch["text"]:
-                text, weights, stop = (value.as_py() or "").lower(), [], 0
+                text, matches, weighty, stop = (value.as_py() or "").lower(), Counter(), 0, 0
                 for end, size in finder.iter(text):
                     start = end - size + 1
                     # One clause is read once, from its first word that may weigh anything.
@@ -156,9 +207,13 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float], prior: float =
                     begin = max((m.end() for m in _CLAUSE.finditer(text, stop, start)), default=stop)
                     found = _CLAUSE.search(text, end + 1)
                     stop = found.end() if found else len(text)
-                    weights.append(clause_weight(text[begin:stop], insults))
-                scores.append(1 / (1 + math.exp(-min(base + sum(weights), 700))))
-                clauses.append(sum(w > 0 for w in weights))
+                    own = clause_matches(text[begin:stop], insults)
+                    weighty += bool(own)
+                    for term, times in own:
+                        matches[term] += times
+                weight = text_weight(matches, len(text.split()), insults) if matches else 0.0
+                scores.append(1 / (1 + math.exp(-base - weight)))
+                clauses.append(weighty)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64()), "clauses": pa.array(clauses, pa.int64())})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, clauses long")
