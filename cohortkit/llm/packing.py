@@ -18,30 +18,41 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Encode ``doc_id, text``, with ``end_id`` behind each document, into a written table.
 
     Columns: doc_id, ids (little-endian unsigned 32-bit integers), n_tokens,
-    part, and before: the ids of this part's documents ahead of this one.
+    part, and before: the ids of this part's documents ahead of this one.  A
+    part is what one task reads of one file; parts sort as the files do, so
+    documents that were written in some order keep to it.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+        task, part, before = TaskContext.get().partitionId(), None, 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             lengths = pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            for a, b in slices(lengths):
-                ids = [x + end for x in encoder(tokenizer).encode(batch["text"][a:b].to_pylist())]
-                n = np.array([len(x) // 4 for x in ids], np.int64)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"][a:b], "ids": pa.array(ids, pa.binary()), "n_tokens": n,
-                    "part": pa.array(np.full(b - a, part, np.int32)), "before": before + np.cumsum(n) - n})
-                before += int(n.sum())
-
-    schema = "doc_id long, ids binary, n_tokens long, part int, before long"
-    return materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema), "tokens")
+            files = batch["file"].to_pylist()
+            turns = [0, *(k for k in range(1, len(files)) if files[k] != files[k - 1]), len(files)]
+            for first, last in zip(turns[:-1], turns[1:]):
+                for a, b in slices(lengths[first:last]):
+                    a, b = a + first, b + first
+                    if part != f"{files[a]} {task:06d}":
+                        part, before = f"{files[a]} {task:06d}", 0
+                    ids = [x + end for x in encoder(tokenizer).encode(batch["text"][a:b].to_pylist())]
+                    n = np.array([len(x) // 4 for x in ids], np.int64)
+                    yield pa.record_batch({
+                        "doc_id": batch["doc_id"][a:b], "ids": pa.array(ids, pa.binary()), "n_tokens": n,
+                        "part": pa.array([part] * (b - a), pa.string()), "before": before + np.cumsum(n) - n})
+                    before += int(n.sum())
+
+    schema = "doc_id long, ids binary, n_tokens long, part string, before long"
+    # Blocks of a file sort by where they start.
+    file = F.format_string("%s %015d", F.input_file_name(), F.input_file_block_start())
+    return materialise(docs.select(F.col("doc_id").cast("long"), "text", file.alias("file")).mapInArrow(encode, schema), "tokens")
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> DataFrame:
     """Concatenate all documents and cut the row of ids every ``length`` ids.
 
     The first pass encodes each partition and counts its ids; prefix sums of
-    those totals give each document its place in the whole row.  The second
+    those totals give each document its place in the whole row, in the order
+    of the files that ``docs`` is read from.  The second
     pass cuts each document where sequences end, so no rows are shuffled.
 
     Returns a row for each piece of a document: doc_id, start (the document's

@@ -7,8 +7,7 @@ import numpy as np
 from cohortkit.llm.common import mix64
 from cohortkit.llm.shingles import prefix_sums, span_hashes
 
-# A string start's trigger is the least hash of 8 bytes among the next REACH starts.
-REACH = 256
+GRAM = 8
 _BYTE = mix64(np.arange(1001, 1257, dtype=np.uint64))
 
 
@@ -24,17 +23,22 @@ def grams(data: np.ndarray) -> np.ndarray:
     return mix64(x[:len(data)])
 
 
-def triggers(data: np.ndarray) -> np.ndarray:
-    """For each place the trigger it belongs to: the first least gram hash within REACH places."""
+def reach_of(length: int) -> int:
+    """How many places a trigger is chosen among: the largest power of two that leaves it inside each string."""
+    return 1 << (length - GRAM).bit_length() - 1
+
+
+def triggers(data: np.ndarray, reach: int) -> np.ndarray:
+    """For each place the trigger it belongs to: the first least gram hash within ``reach`` places."""
     n = len(data)
-    rows = -(-n // REACH) + 1
+    rows = -(-n // reach) + 1
     bits = np.uint64(max(n, 2).bit_length())
-    key = np.full(rows * REACH, np.iinfo(np.uint64).max, np.uint64)
+    key = np.full(rows * reach, np.iinfo(np.uint64).max, np.uint64)
     key[:n] = (grams(data) >> bits) << bits | np.arange(n, dtype=np.uint64)
-    table = key.reshape(rows, REACH)
+    table = key.reshape(rows, reach)
     ahead = np.minimum.accumulate(table, axis=1).reshape(-1)
     behind = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].reshape(-1)
-    least = np.minimum(behind[:n], ahead[REACH - 1:n + REACH - 1])
+    least = np.minimum(behind[:n], ahead[reach - 1:n + reach - 1])
     return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
@@ -51,7 +55,8 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if not valid.any():
         none = np.zeros(0, np.int64)
         return none, none, none, none, none
-    trigger = triggers(data)
+    reach = reach_of(length)
+    trigger = triggers(data, reach)
     fresh = valid.copy()
     fresh[1:] &= (trigger[1:] != trigger[:-1]) | ~valid[:-1]
     inner = offsets[1:-1][offsets[1:-1] < len(data)]
@@ -59,7 +64,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     starts = np.flatnonzero(fresh)
     counts = np.diff(np.append(np.searchsorted(np.flatnonzero(valid), starts), valid.sum()))
     sums, at = byte_sums(data), trigger[starts]
-    core = span_hashes(sums, at, at + (length - REACH + 1))
+    core = span_hashes(sums, at, at + (length - reach + 1))
     whole = span_hashes(sums, starts, starts + counts - 1 + length)
     text = np.searchsorted(offsets, starts, "right") - 1
     return text, starts - offsets[text], counts, core.view(np.int64), whole.view(np.int64)

@@ -9,15 +9,16 @@ of a suffix matter, equal suffixes are found by hash instead of by full order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortkit.llm.common import materialise, utf8_slices
-from cohortkit.llm.phrases import REACH, byte_sums, phrases
+from cohortkit.llm.phrases import byte_sums, phrases
 from cohortkit.llm.shingles import span_hashes
 
 # String starts that one task compares at a time.
@@ -117,19 +118,20 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
             .union(single))
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 400, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Cut every byte out of ``doc_id, text`` that a repeated string of ``length`` bytes covers.
 
     A string counts as repeated if it also starts anywhere else, in the same
     text or another; overlaps count, and all copies go.  Strings are judged on
     the texts as given and never reach across two texts.  Returns doc_id,
-    n_bytes, spans (start and stop of each cut run) and kept, the other bytes.
+    n_bytes, spans (start and stop of each cut run), kept, the other bytes, and
+    row, a struct of the columns of ``docs`` that ``columns`` names.
     Null texts are empty.  Repeated rows are copies of each other, so long
     ones lose everything.  Unequal strings count as equal with a chance of
     about one in 2 ** 64 for each pair.
     """
-    if length < REACH + 8:
-        raise ValueError(f"length must be at least {REACH + 8}")
+    if length < STRIDE:
+        raise ValueError(f"length must be at least {STRIDE}")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +155,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
                 left = np.concatenate([[0], np.cumsum(~gone)])[offsets].astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": rows["doc_id"], "n_bytes": np.diff(offsets), "spans": pa.ListArray.from_arrays(pa.array(held, pa.int32()), spans),
-                    "kept": pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])])})
+                    "kept": pa.BinaryArray.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(left), pa.py_buffer(data[~gone])]),
+                    "row": rows["row"]})
 
     runs = repeated_starts(docs, length).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return (docs.select(F.col("doc_id").cast("long"), "text", _row_key()).join(runs, "key", "left").select("doc_id", "text", "runs")
-            .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", _row_key(), F.struct(*columns).alias("row"))
+    schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary").add(texts.schema["row"])
+    return texts.join(runs, "key", "left").select("doc_id", "text", "runs", "row").mapInArrow(cut, schema)

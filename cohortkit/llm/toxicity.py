@@ -182,38 +182,56 @@ def text_weight(matches: Mapping[str, float], n_words: int, insults: Mapping[str
     return max(0.0, total)
 
 
+class Scorer:
+    """Scores columns of texts; made once for each task."""
+
+    def __init__(self, insults: Mapping[str, Insult], prior: float):
+        self.insults, self.base = insults, math.log(prior / (1 - prior))
+        self.finder = ahocorasick.Automaton()
+        for stem in {t.rstrip("*") for t in insults} | set(THREATS):
+            self.finder.add_word(stem, len(stem))
+        self.finder.make_automaton()
+
+    def score(self, text: str) -> tuple[float, int]:
+        """The score, and how many clauses hold an insult or threat."""
+        text, matches, clauses, stop = text.lower(), Counter(), 0, 0
+        for end, size in self.finder.iter(text):
+            start = end - size + 1
+            # One clause is read once, from its first word that may weigh anything.
+            if start < stop or start and text[start - 1].isalpha():
+                continue
+            begin = max((m.end() for m in _CLAUSE.finditer(text, stop, start)), default=stop)
+            found = _CLAUSE.search(text, end + 1)
+            stop = found.end() if found else len(text)
+            own = clause_matches(text[begin:stop], self.insults)
+            clauses += bool(own)
+            for term, times in own:
+                matches[term] += times
+        weight = text_weight(matches, len(text.split()), self.insults) if matches else 0.0
+        return 1 / (1 + math.exp(-self.base - weight)), clauses
+
+
 def score_toxicity(docs: DataFrame, insults: Mapping[str, Insult], prior: float = 0.1) -> DataFrame:
     """doc_id, score (0 to 1) and clauses (how many weigh anything) of ``doc_id, text``.
 
-    The score is the logistic of the matches' weights over the odds of ``prior``.  Null and empty texts have the prior's score.
+    The score is the logistic of the matches' weights over the odds of ``prior``.
+    Null and empty texts have the prior's score.  Repeated rows are all scored.
     """
-    base = math.log(prior / (1 - prior))
-    stems = sorted({t.rstrip("*") for t in insults} | set(THREATS))
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = ahocorasick.Automaton()
-        for stem in stems:
-            finder.add_word(stem, len(stem))
-        finder.make_automaton()
+        scorer = Scorer(insults, prior)
         for batch in batches:
-            scores, clauses = [], []
-            for value in batch["text"]:
-                text, matches, weighty, stop = (value.as_py() or "").lower(), Counter(), 0, 0
-                for end, size in finder.iter(text):
-                    start = end - size + 1
-                    # One clause is read once, from its first word that may weigh anything.
-                    if start < stop or start and text[start - 1].isalpha():
-                        continue
-                    begin = max((m.end() for m in _CLAUSE.finditer(text, stop, start)), default=stop)
-                    found = _CLAUSE.search(text, end + 1)
-                    stop = found.end() if found else len(text)
-                    own = clause_matches(text[begin:stop], insults)
-                    weighty += bool(own)
-                    for term, times in own:
-                        matches[term] += times
-                weight = text_weight(matches, len(text.split()), insults) if matches else 0.0
-                scores.append(1 / (1 + math.exp(-base - weight)))
-                clauses.append(weighty)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64()), "clauses": pa.array(clauses, pa.int64())})
+            made = [scorer.score(x.as_py() or "") for x in batch["text"]]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array([s for s, _ in made], pa.float64()),
+                                   "clauses": pa.array([n for _, n in made], pa.int64())})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double, clauses long")
+
+
+def drop_toxic(docs: DataFrame, insults: Mapping[str, Insult], limit: float = 0.7, prior: float = 0.1) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores under ``limit``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(insults, prior)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(x.as_py() or "")[0] < limit for x in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
