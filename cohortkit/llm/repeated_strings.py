@@ -22,11 +22,14 @@ from cohortkit.llm.phrases import byte_sums, phrases
 from cohortkit.llm.shingles import span_hashes
 
 # String starts that one task compares at a time.
-GROUP_STARTS = 1 << 20
+GROUP_STARTS = 1 << 18
+# String starts of one core that stay in one group; those of more common ones are dealt out by their hashes.
+CORE_STARTS = 1 << 17
 # Repeated starts this close cover all bytes between them, so their ends suffice.
 STRIDE = 128
 
-_STARTS = "group int, key binary, start binary, hash binary, known binary"
+# Starts are steps from one to the next, which compress well.
+_STARTS = "group int, start binary, key binary, hash binary, known binary"
 
 
 def _row_key() -> Column:
@@ -70,20 +73,23 @@ def _compare_starts(phrases_of: DataFrame, docs: DataFrame, length: int, groups:
                 known = times[same] > 1
                 sent = np.zeros(len(found), bool)
                 sent[where] = True
-                group = np.where(sent, (found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), groups).astype(np.int64)
+                # Equal strings have one trigger, so a phrase stays together unless its core is very common.
+                lane, wide = (np.repeat(own.field(c).to_numpy().astype(np.uint64), n) for c in ("lane", "wide"))
+                group = np.where(sent, (lane % np.uint64(groups) + (found >> np.uint64(33)) % wide) % np.uint64(groups), groups).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 edges = np.concatenate([[0], np.flatnonzero(np.diff(group[order])) + 1, [len(order)]]) if len(order) else [0]
                 key, start = rows["key"].to_numpy()[text], (at - offsets[text]).astype(np.int32)
                 parts = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
-                # Settled ones that are not sent still need an answer: spread them over all groups.
+                # Settled ones that are not sent still need an answer, which any group can give.
                 yield pa.record_batch({
                     "group": pa.array([int(group[x[0]]) if group[x[0]] < groups else int(found[x[0]] % np.uint64(groups)) for x in parts], pa.int32()),
-                    **{name: pa.array([v[x].tobytes() for x in parts], pa.binary())
-                       for name, v in (("key", key), ("start", start), ("hash", found), ("known", known))}})
+                    "start": pa.array([np.diff(start[x], prepend=np.int32(0)).tobytes() for x in parts], pa.binary()),
+                    **{name: pa.array([v[x].tobytes() for x in parts], pa.binary()) for name, v in (("key", key), ("hash", found), ("known", known))}})
 
     def repeated(table: pa.Table) -> pa.Table:
-        key, start, found, known = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in
-                                    (("key", np.int64), ("start", np.int32), ("hash", np.uint64), ("known", bool)))
+        key, found, known = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in
+                             (("key", np.int64), ("hash", np.uint64), ("known", bool)))
+        start = np.concatenate([np.cumsum(np.frombuffer(x, np.int32), dtype=np.int32) for x in table["start"].to_pylist()])
         order = np.argsort(found)
         ranked = found[order]
         equal = np.append(False, ranked[1:] == ranked[:-1])
@@ -104,14 +110,16 @@ def _compare_starts(phrases_of: DataFrame, docs: DataFrame, length: int, groups:
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """(key, first, last): runs of places where a string of ``length`` bytes starts that also starts elsewhere."""
     rows = _phrase_rows(docs, length)
-    kinds = rows.groupBy("core", "whole").agg(F.count("*").alias("copies"))
-    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n")).filter("n > 1")
-    state = kinds.join(cores, "core").select("core", "whole", (F.col("copies") > 1).alias("repeated"), (F.col("kinds") > 1).alias("open"))
-    marks = materialise(rows.join(state, ["core", "whole"]).drop("core"), "marks")
+    kinds = rows.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.max("n").alias("starts"))
+    cores = kinds.groupBy("core").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n"),
+                                       (F.floor(F.sum("starts") / CORE_STARTS) + 1).cast("int").alias("wide")).filter("n > 1")
+    state = kinds.join(cores, "core").select("core", "whole", (F.col("copies") > 1).alias("repeated"), (F.col("kinds") > 1).alias("open"), "wide")
+    marks = materialise(rows.join(state, ["core", "whole"]).withColumnRenamed("core", "lane"), "marks")
     # Where surroundings differ, single string starts decide; of equal phrases one stands for all.
-    one = marks.filter("open and repeated").groupBy("whole").agg(F.min(F.struct("key", "start", "n")).alias("x")).select("x.*")
-    unsure = materialise(marks.filter("open and not repeated").select("key", "start", "n").union(one)
-                         .groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("phrases"), F.sum("n").alias("n")), "unsure")
+    place = ("key", "start", "n", "lane", "wide")
+    one = marks.filter("open and repeated").groupBy("whole").agg(F.min(F.struct(*place)).alias("x")).select("x.*")
+    unsure = materialise(marks.filter("open and not repeated").select(*place).union(one)
+                         .groupBy("key").agg(F.collect_list(F.struct(*place[1:])).alias("phrases"), F.sum("n").alias("n")), "unsure")
     total = unsure.agg(F.sum("n")).first()[0] or 0
     single = _compare_starts(unsure.drop("n"), docs, length, total // GROUP_STARTS + 1)
     return (marks.filter("repeated").select("key", F.col("start").alias("first"), (F.col("start") + F.col("n") - 1).alias("last"))
