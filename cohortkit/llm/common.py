@@ -6,13 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.session import new_run_dir
 
 # Rows are handed to the vectorised kernels in slices of about this many
 # bytes of text, which bounds a task's memory whatever the batch size is.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:
@@ -43,13 +44,12 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, i
 
 def utf8_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, offsets) of slices of a string column; nulls are empty texts."""
-    column = column.cast(pa.large_string()).fill_null("")
-    if not len(column):
-        return
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    for a, b in slices(np.diff(offsets), limit):
-        yield a, data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+    sizes = pa.compute.fill_null(pa.compute.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    for a, b in slices(sizes, limit):
+        part = column[a:b].cast(pa.large_string()).fill_null("")
+        offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + b - a + 1]
+        data = np.frombuffer(part.buffers()[2] or b"", np.uint8)
+        yield a, data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
 def mix64(x: np.ndarray) -> np.ndarray:

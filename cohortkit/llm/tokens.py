@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 # Distinct words that one Python worker keeps with their ids (about 200 bytes
 # each).  The table is emptied when full, so results never depend on it.
-WORD_CACHE = 1_000_000
+WORD_CACHE = 300_000
 
 # Latin-1 letters, perhaps with a run of ASCII punctuation behind them.
 # Normalising such a word only lower-cases it, and splitting cuts it there.
