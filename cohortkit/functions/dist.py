@@ -214,6 +214,11 @@ def kolmogorov_sf(lam: float) -> float:
     return min(1.0, max(0.0, total))
 
 
+def exp_or_inf(x: float) -> float:
+    """``math.exp`` that gives infinity where the result is too large, as for a fit without a finite maximum."""
+    return math.exp(x) if x < 709.0 else math.inf if x == x else math.nan
+
+
 def nan_to_none(x):
     if x is None:
         return None

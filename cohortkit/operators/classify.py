@@ -70,6 +70,10 @@ def roc_curve(scored: DataFrame, score: str = "predicted", label: str = "actual"
     return edge.unionByName(middle)
 
 
+# Criteria this close are tied; they differ by rounding only.
+TIE = 1e-12
+
+
 def optimal_cutoff(roc: DataFrame) -> DataFrame:
     """ROC rows minimising |sens - spec| ('balance') and distance to (0, 1) ('corner'); ties all kept."""
     crit = {"balance": F.abs(F.col("sensitivity") - F.col("specificity")),
@@ -78,7 +82,7 @@ def optimal_cutoff(roc: DataFrame) -> DataFrame:
     for name, expr in crit.items():
         scored = roc.select("threshold", "sensitivity", "specificity", expr.alias("value"))
         best = scored.agg(F.min("value").alias("best"))
-        part = (scored.join(F.broadcast(best), F.col("value") == F.col("best"))
+        part = (scored.join(F.broadcast(best), F.col("value") <= F.col("best") + TIE)
                 .select(F.lit(name).alias("criterion"), "threshold", "value", "sensitivity", "specificity"))
         out = part if out is None else out.unionByName(part)
     return out

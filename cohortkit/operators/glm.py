@@ -15,6 +15,7 @@ therefore a handful of passes over the data instead of one pass per fit.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -137,7 +138,9 @@ def _partition_stats(payload, response: str, weight: str | None, family: str):
 def _iteration_sums(design: DataFrame, response: str, weight: str | None, family: str, payload: dict) -> dict:
     """One distributed pass: per-partition numpy sums, reduced by a Spark group-by."""
     fn = _partition_stats(payload, response, weight, family)
-    rows = (design.mapInPandas(fn, "m int, k int, v double")
+    used = dict.fromkeys([response, *([weight] if weight else []), *(c for cols, fixed, mask, _ in payload.values()
+                                                                    for c in (*cols, *fixed, *mask) if c != INTERCEPT)])
+    rows = (design.select(*[F.col(f"`{c}`") for c in used]).mapInPandas(fn, "m int, k int, v double")
             .groupBy("m", "k").agg(F.sum("v").alias("v")).collect())
     out = {i: np.zeros(2 + len(c) + len(c) * (len(c) + 1) // 2) for i, (c, _, _, _) in payload.items()}
     for r in rows:
@@ -154,7 +157,7 @@ def _unpack(vec: np.ndarray, p: int):
 
 
 def fit_many(design: DataFrame, response: str, specs: Sequence[ModelSpec], family: str = "binomial",
-             weight: str | None = None, max_iter: int = 25, tol: float = 1e-8) -> list[Fit]:
+             weight: str | None = None, max_iter: int = 100, tol: float = 1e-8) -> list[Fit]:
     """Fit every spec by IRLS; one distributed pass per iteration for all of them.
 
     Convergence: relative deviance change below ``tol`` (binomial); the
@@ -165,6 +168,7 @@ def fit_many(design: DataFrame, response: str, specs: Sequence[ModelSpec], famil
                    else (None if family == "binomial" and not s.fixed else np.zeros(len(s.cols))) for s in specs]
     masks = [[c for c in (s.mask if s.mask is not None else s.cols + list(s.fixed)) if c != INTERCEPT]
              for s in specs]
+    good: list = [None] * len(specs)  # the last estimates that lowered the deviance
     done = [False] * len(specs)
     devs = [math.inf] * len(specs)
     info: list = [None] * len(specs)
@@ -187,6 +191,11 @@ def fit_many(design: DataFrame, response: str, specs: Sequence[ModelSpec], famil
                 done[i] = True
                 iters[i] = 1
                 continue
+            if started and not dev <= devs[i] + tol * (abs(devs[i]) + 0.1) and good[i] is not None:
+                # The step went too far: go back half of it.
+                betas[i] = (betas[i] + good[i]) / 2
+                iters[i] = it + 1
+                continue
             if started and abs(dev - devs[i]) / (abs(dev) + 0.1) < tol:
                 devs[i] = dev
                 done[i] = True
@@ -202,6 +211,7 @@ def fit_many(design: DataFrame, response: str, specs: Sequence[ModelSpec], famil
                 continue
             if it == max_iter:
                 continue
+            good[i] = betas[i]
             betas[i] = _solve(a, b)
     for i in range(len(specs)):
         if info[i] is None:
@@ -214,6 +224,9 @@ def fit_many(design: DataFrame, response: str, specs: Sequence[ModelSpec], famil
         for i in range(len(specs)):
             devs[i] = sums[i][1]
     fits = []
+    unfinished = [s.cols for s, ok in zip(specs, done) if not ok]
+    if unfinished:
+        warnings.warn(f"no convergence in {max_iter} steps for the models of {unfinished}", RuntimeWarning, stacklevel=2)
     for i, s in enumerate(specs):
         a, n = info[i]
         p = len(s.cols)
@@ -263,11 +276,11 @@ def null_deviance(design: DataFrame, response: str, mask_cols: Sequence[str], fa
 
 
 def separated(fit: Fit) -> bool:
-    """Heuristic for (quasi-)complete separation: no convergence or exploding estimates."""
-    if fit.cov is None or np.any(np.isnan(fit.beta)):
-        return True
-    se = np.sqrt(np.abs(np.diag(fit.cov)))
-    return (not fit.converged) or bool(np.any(se > 1e4)) or bool(np.any(np.abs(fit.beta) > 50))
+    """Whether a logistic fit separates its classes: every fitted probability reaches its label.
+
+    The deviance then falls to nothing, whatever the units of the predictors.
+    """
+    return fit.cov is None or bool(np.any(np.isnan(fit.beta))) or fit.deviance < 1e-6 * max(fit.n, 1)
 
 
 def coefficient_rows(fit: Fit, test: str = "z", df_resid: float | None = None):

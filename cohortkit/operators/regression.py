@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dist import chi2_sf, nan_to_none, norm_ppf, t_ppf
+from cohortkit.functions.dist import chi2_sf, exp_or_inf, nan_to_none, norm_ppf, t_ppf
 from cohortkit.operators.describe import with_total
 from cohortkit.operators.glm import (
     INTERCEPT,
@@ -205,7 +205,7 @@ def logistic_report(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
             rows.append((t, None, None, None, None, None, None, None, fit.n, fit.deviance, null.deviance,
                          fit.deviance + 2 * len(cols)))
         else:
-            rows.append((t, est, se, z, p, math.exp(est), math.exp(est - Z975 * se), math.exp(est + Z975 * se),
+            rows.append((t, est, se, z, p, exp_or_inf(est), exp_or_inf(est - Z975 * se), exp_or_inf(est + Z975 * se),
                          fit.n, fit.deviance, null.deviance, fit.deviance + 2 * len(cols)))
     return _df(df.sparkSession, rows, "term string, estimate double, se double, z double, p double, "
                "odds_ratio double, or_lo double, or_hi double, n bigint, deviance double, null_deviance double, "
@@ -225,6 +225,8 @@ def profile_ci(df: DataFrame, y: str, xs: Sequence[str], level_chi2: float = CHI
     cols = [INTERCEPT, *xs]
     with cached_design(df, [y, *xs]) as design:
         full = fit_many(design, y, [ModelSpec(cols)], "binomial")[0]
+        if separated(full):  # no finite maximum, so nothing bounds it
+            return _df(df.sparkSession, [(t, None, None, None) for t in cols], "term string, estimate double, lo double, hi double")
         dev0 = full.deviance
         est = {t: float(b) for t, b in zip(cols, full.beta)}
         se = {t: math.sqrt(full.cov[j, j]) for j, t in enumerate(cols)}
@@ -253,6 +255,18 @@ def profile_ci(df: DataFrame, y: str, xs: Sequence[str], level_chi2: float = CHI
                 inner, d_in = v, dv
             if outer is not None:
                 bracket[k] = (inner, d_in, outer, d_out)
+        # Farther limits: double the distance until the deviance crosses the level or stops rising.
+        reach, last = 8.0, {k: dv for (k, _), dv in zip(flat, devs) if k not in bracket}
+        while last:
+            reach *= 2
+            far = [(k, est[k[0]] + k[1] * se[k[0]] * reach) for k in last]
+            for (k, v), dv in zip(far, profile([(k[0], v) for k, v in far])):
+                if dv > level_chi2:
+                    bracket[k] = (est[k[0]] + k[1] * se[k[0]] * reach / 2, last[k], v, dv)
+                if dv > level_chi2 or not dv > last[k] + 1e-6:
+                    del last[k]
+                else:
+                    last[k] = dv
         for _ in range(rounds):
             pts = [(k, v) for k, (a, _, b, _) in bracket.items() for v in np.linspace(a, b, 6)[1:-1]]
             dv = profile([(k[0], v) for k, v in pts])
@@ -307,7 +321,7 @@ def univariate_screening(df: DataFrame, y: str, candidates: Sequence[str], alpha
     for f in fits:
         term = coefficient_rows(f)[1]
         est, p = term[1], term[4]
-        rows.append([f.spec.name, f.n, est, math.exp(est) if not math.isnan(est) else None, p])
+        rows.append([f.spec.name, f.n, est, exp_or_inf(est), p])
     order = sorted(rows, key=lambda r: (math.inf if r[4] is None or math.isnan(r[4]) else r[4], r[0]))
     out = [(r[0], r[1], r[2], r[3], r[4], int(r[4] is not None and r[4] <= alpha), i + 1) for i, r in enumerate(order)]
     return _df(df.sparkSession, out, "variable string, n bigint, estimate double, odds_ratio double, p double, "

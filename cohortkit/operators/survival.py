@@ -19,15 +19,17 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dist import chi2_sf, nan_to_none, norm_sf
+from cohortkit.functions.dist import chi2_sf, exp_or_inf, norm_sf
 from cohortkit.operators.joins import checked_broadcast
 from cohortkit.session import cut_lineage
 
 Z975 = 1.959964
+# Curves come from sums of logs, so a level counts as reached within this distance.
+HALF_TOLERANCE = 1e-9
 
 
 def _df(spark, rows, schema):
-    return spark.createDataFrame([tuple(nan_to_none(v) if isinstance(v, float) else v for v in r) for r in rows],
+    return spark.createDataFrame([tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows],
                                  schema)
 
 
@@ -100,7 +102,7 @@ def life_table(surv: DataFrame, km_all: DataFrame, points: Sequence[float]) -> D
 def _first_time(curve, col, level=0.5):
     for r in curve:
         v = r[col]
-        if v is not None and v <= level:
+        if v is not None and v <= level + HALF_TOLERANCE:
             return r
     return None
 
@@ -115,7 +117,7 @@ def median_survival(km: DataFrame) -> DataFrame:
         hit = _first_time(curve, "surv")
         if hit is not None:
             med = hit["time"]
-            if abs(hit["surv"] - 0.5) < 1e-12:
+            if abs(hit["surv"] - 0.5) <= HALF_TOLERANCE:
                 later = [r for r in curve if r["time"] > hit["time"] and r["n_event"] > 0]
                 if later:
                     med = (hit["time"] + later[0]["time"]) / 2.0
@@ -338,7 +340,7 @@ def cox_rows(fit: dict, robust_se: np.ndarray | None = None):
             b, se = float(fit["beta"][j]), float(se_all[j])
             z = b / se if se > 0 else math.nan
             p = min(1.0, 2 * norm_sf(abs(z))) if not math.isnan(z) else math.nan
-            out.append((c, b, math.exp(b), se, z, p, math.exp(b - Z975 * se), math.exp(b + Z975 * se)))
+            out.append((c, b, exp_or_inf(b), se, z, p, exp_or_inf(b - Z975 * se), exp_or_inf(b + Z975 * se)))
         else:
             out.append((c, None, None, None, None, None, None, None))
     return out

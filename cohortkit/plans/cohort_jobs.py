@@ -70,7 +70,7 @@ def als_riluzole_augmented(spark: SparkSession, root: str, stage_folder: str | N
 
 def key_uniqueness_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, non-null and distinct patid of every stage table of the whole job."""
-    store = StageStore(spark, label="key-audit")
+    store = StageStore(spark, label="key-audit", strict=False)
     CohortStudy(spark, root, store=store, write_all=True).run_all()
     rows = [(STAGE_NAMES[s], a["n_rows"], a["n_key"], a["n_distinct"], a["ok"])
             for s, a in store.audits.items()]

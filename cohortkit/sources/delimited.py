@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 DATE_FORMAT = "yyyy-MM-dd"
+# Missing fields are null as they are; naming no text for null keeps quoted empty strings apart from them.
+NEVER = "\u0001"
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
     (df.write.mode("errorifexists")
      .option("header", True).option("sep", sep).option("dateFormat", DATE_FORMAT)
-     .option("nullValue", "").option("escape", '"')
+     .option("nullValue", "").option("emptyValue", '""').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -24,7 +27,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", True).option("sep", sep).option("dateFormat", DATE_FORMAT)
-            .option("nullValue", "").option("escape", '"').option("mode", "FAILFAST")
+            .option("nullValue", NEVER).option("emptyValue", "").option("escape", '"').option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 

@@ -23,8 +23,11 @@ class StageAuditError(ValueError):
 
 
 class StageStore:
-    def __init__(self, spark: SparkSession, folder: str | None = None, label: str = "stages"):
-        self.spark = spark
+    """Stage tables of one run; a table that fails its key audit raises unless ``strict`` is off."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, label: str = "stages",
+                 strict: bool = True):
+        self.spark, self.strict = spark, strict
         self.folder = (folder or new_run_dir(spark, label)).rstrip("/")
         self.audits: dict[str, dict] = {}
         self.paths: dict[str, str] = {}
@@ -38,7 +41,7 @@ class StageStore:
         if key is not None:
             audit = key_audit(out, key)
             self.audits[name] = audit
-            if not audit["ok"]:
+            if self.strict and not audit["ok"]:
                 raise StageAuditError(f"stage {name}: {audit}")
         return out
 
