@@ -10,10 +10,11 @@ of them, and the full sets decide on the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.common import materialise, mix64, utf8_slices
@@ -30,7 +31,10 @@ CHANCE = 0.6 / (1 << MANTISSA)
 # Lowest hash of each register's bucket.
 FLOORS = np.array([(k << 64) // REGISTERS + (k > 0) for k in range(REGISTERS)], np.uint64)
 
-SKETCH = "id long, n_shingles long, set_key long, bands array<long>, registers binary"
+# The registers' lowest bits once more, as 64-bit words for estimates within SQL.
+PLANES, WORDS = 4, -(-REGISTERS // 64)
+
+SKETCH = "id long, n_shingles long, set_key long, bands array<long>, registers binary, planes array<long>"
 
 
 def registers_of(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +55,26 @@ def registers_of(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return registers, keys[filled.reshape(BANDS, BAND_SIZE).any(1)]
 
 
+def bit_planes(registers: np.ndarray) -> np.ndarray:
+    """Bit 0 of all registers in ``WORDS`` words, then bit 1, and so on."""
+    bits = np.zeros((PLANES, WORDS * 64), np.uint8)
+    bits[:, :REGISTERS] = registers >> np.arange(PLANES, dtype=np.uint16)[:, None] & 1
+    return np.packbits(bits).view(np.int64)
+
+
+def may_be_alike(a: str, b: str, least: float) -> Column:
+    """The test of :func:`likely_pairs` on the bit planes of two rows with columns ``planes`` and ``size``."""
+    def unequal(word: int) -> Column:
+        return F.bit_count(reduce(Column.bitwiseOR, [
+            F.col(f"planes{a}")[k].bitwiseXOR(F.col(f"planes{b}")[k]) for k in range(word, PLANES * WORDS, WORDS)]))
+
+    union = (F.col(f"size{a}") + F.col(f"size{b}")) / (1 + least)
+    used = REGISTERS * (1 - F.exp(-union / REGISTERS))  # registers that a union of this size fills
+    error = F.sqrt(least * (1 - least) * used * (1 - used / (union + 1)))
+    # Unequal registers agree in all planes with a chance of one in 2 ** PLANES.
+    return reduce(Column.__add__, map(unequal, range(WORDS))) <= (1 - least) * (1 - 0.5 ** PLANES) * used + 5 * error + 1
+
+
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     """One row for each document: size and key of its shingle set, band keys, registers."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +87,8 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                     "id": batch["doc_id"][first:first + len(sets)], "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                     "set_key": pa.array(keys, pa.int64()),
                     "bands": pa.array([None if k is None else k.view(np.int64) for _, k in made], pa.list_(pa.int64())),
-                    "registers": pa.array([None if r is None else r.tobytes() for r, _ in made], pa.binary())})
+                    "registers": pa.array([None if r is None else r.tobytes() for r, _ in made], pa.binary()),
+                    "planes": pa.array([None if r is None else bit_planes(r) for r, _ in made], pa.list_(pa.int64()))})
 
     return materialise(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, SKETCH), "sketches")
 
@@ -151,7 +176,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
     the most common, which is the least edited of a group of near copies.
     That joins all but a few.  For those that their bucket's head leaves
     apart, the shingles that no other document has bound the similarity with
-    any of them; only pairs within that bound are compared.  So groups of
+    any of them; only pairs within that bound, and within that of their
+    registers' bits, are compared.  So groups of
     near copies and common passages cost few comparisons, and no bucket is
     capped.
 
@@ -166,10 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
     single = materialise(sketches.join(members.filter("id = node and n_shingles > 0").select("id").distinct(), "id", "left_semi")
                          .dropDuplicates(["id"]), "nodes")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar; the estimate rules out most others beforehand."""
-        likely = materialise(likely_pairs(pairs, single, percent / 100), "likely")
-        compared = with_similarity(likely, docs, words)
+    def linked(likely: DataFrame) -> DataFrame:
+        compared = with_similarity(materialise(likely, "likely"), docs, words)
         return materialise(compared.filter(F.col("common") * 100 >= F.col("total") * percent).select("a", "b").distinct(), "links")
 
     rows = single.select("id", F.explode("bands").alias("band"))
@@ -177,20 +201,30 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
     common = shared.groupBy("id").agg(F.struct(F.sum("n"), -F.col("id")).alias("rank"))
     heads = shared.join(common, "id").groupBy("band").agg(F.max_by("id", "rank").alias("head"))
     held = shared.join(heads, "band").select("band", "id", "head")
-    links = linked(held.filter("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
+    to_heads = held.filter("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    links = linked(likely_pairs(to_heads, single, percent / 100))
 
     first = connected_components(links)
     placed = shared.select("band", "id").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     apart = materialise(placed.join(mixed.select("band"), "band", "left_semi"), "apart")
-    bounds = materialise(with_shareable(single.select("id", "n_shingles").join(apart.select("id"), "id", "left_semi"), docs, words), "bounds")
-    able = apart.join(bounds.filter(F.col("shared") * 100 >= F.col("size") * percent), "id")
+    left = single.select("id", "n_shingles").join(apart.select("id"), "id", "left_semi")
+    for _ in range(2):  # without those that can be like no other, fewer shingles count as shared
+        bounds = materialise(with_shareable(left, docs, words).filter(F.col("shared") * 100 >= F.col("size") * percent), "bounds")
+        left = bounds.select("id", F.col("size").alias("n_shingles"))
+    able = (apart.join(bounds, "id")
+            .join(single.select("id", "planes", "bands"), "id"))
     other = able.toDF(*[f"{c}_2" for c in able.columns])
     enough = F.least("shared", "shared_2") * (100 + percent) >= (F.col("size") + F.col("size_2")) * percent
+    # A pair with several bands in common counts in the first of them.
+    once = F.array_intersect("bands", "bands_2")[0] == F.col("band")
     rest = (able.join(other, (F.col("band") == F.col("band_2")) & (F.col("id") > F.col("id_2"))
-                      & (F.col("component") != F.col("component_2")) & enough)
-            .select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct())
-    component = connected_components(links.union(linked(rest)))
-    return (members.join(component.withColumnRenamed("id", "node"), "node", "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "node").alias("component_id"))
+                      & (F.col("component") != F.col("component_2")) & enough & may_be_alike("", "_2", percent / 100) & once)
+            .select(F.col("id").alias("a"), F.col("id_2").alias("b"), F.col("component").alias("of_a"), F.col("component_2").alias("of_b")))
+    rest = materialise(rest, "rest")
+    late = linked(rest.select("a", "b")).join(rest, ["a", "b"]).select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    joined = connected_components(late).toDF("component", "joined")  # the late links join whole components
+    return (members.join(first.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .join(joined, "component", "left")
+            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("joined", "component").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
