@@ -11,7 +11,6 @@ observation tables) into analytic cohorts and analyses them:
                    reviews, descriptive tables, imputation, hypothesis tests,
                    GLMs, classification metrics, survival and causal methods
 * ``plans``     -- whole jobs that read a data-mart folder and run one report
-* ``streaming`` -- notes on incremental use (the analyses are batch jobs)
 
 Every operator keeps its data-sized work (joins, windows, aggregations) on
 Spark; only sufficient statistics whose size does not grow with the data
