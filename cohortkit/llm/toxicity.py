@@ -4,7 +4,8 @@ Small transducers turn words into symbols: insult, threat, target, negation
 and reported speech.  Their composition reads a clause from left to right and
 weighs each insult or threat by what stands around it, so that a denied or
 quoted insult counts less than one thrown at somebody.  The insults and their
-weights are learned from labelled texts, as words and as word beginnings.
+weights are learned from labelled texts, as words and as word beginnings, and
+so is the common weight of all threats.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import ahocorasick
@@ -48,7 +49,15 @@ class Insult(NamedTuple):
     drag: float = 0.0
 
 
-THREATS = {w: Insult(3.0) for w in "kill hurt murder strangle destroy töten umbringen tuer frapper matar golpear".split()}
+THREATS = frozenset("kill hurt murder strangle destroy töten umbringen tuer frapper matar golpear".split())
+# All threats count as one term, whose name no word has.
+THREAT = "(threat)"
+# "He hurt his knee" reads like a threat, so one alone must not decide.
+HEAVIEST_THREAT = 2.5
+# Before labelled texts tell more: how much likelier toxic texts hold a threat, and threats a word in toxic and clean texts with any.
+THREAT_RATIO, THREAT_RATE, USUAL_THREAT_RATE = 3.0, 0.02, 0.005
+# Labelled texts that this ratio counts for.
+PRIOR_TEXTS = 5
 TARGETS = frozenset("you your u he she they them du dich dir ihr euch tu te toi vous tú usted ustedes vosotros".split())
 NEGATIONS = frozenset("not never no isn't aren't nicht kein keine nie pas jamais nunca jamás".split())
 REPORTS = frozenset("said says called wrote claimed quoted sagte nannte schrieb dit disait dijo llamó escribió".split())
@@ -112,12 +121,42 @@ def _one_of_each(labelled: DataFrame) -> DataFrame:
     return signed.dropDuplicates(["toxic", "least"]).dropDuplicates(["toxic", "other"]).select("text", "toxic")
 
 
+def threat_weight(toxic: Sequence[int] = (0, 0, 0), clean: Sequence[int] = (0, 0, 0), n: int = 1, m: int = 1) -> Insult:
+    """Weight of threats from (docs, times, words) of the texts with any, among ``n`` toxic and ``m`` clean ones."""
+    (docs, times, words), (clean_docs, clean_times, clean_words) = toxic, clean
+    even = (docs + clean_docs) / (n + m)
+    first = math.log((docs + PRIOR_TEXTS * THREAT_RATIO) / (even * n + PRIOR_TEXTS) * (even * m + PRIOR_TEXTS) / (clean_docs + PRIOR_TEXTS))
+    rate = (times + PRIOR_WORDS * THREAT_RATE) / (words + PRIOR_WORDS)
+    usual = min(rate, (clean_times + PRIOR_WORDS * USUAL_THREAT_RATE) / (clean_words + PRIOR_WORDS))
+    return Insult(min(first, HEAVIEST_THREAT), math.log(rate / usual), rate - usual)
+
+
+def _count_threats(labelled: DataFrame, insults: Mapping[str, Insult]) -> dict[int, tuple[int, int, int]]:
+    """(docs, times, words) of the texts with threats that are no insults themselves, by label."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                text = (text.as_py() or "").lower()
+                words = _WORD.findall(text)
+                if not THREATS.isdisjoint(words):
+                    times = sum(term == THREAT for clause in _CLAUSE.split(text) for term, _ in clause_matches(clause, insults))
+                    if times:
+                        rows.append((toxic, times, len(words)))
+            if rows:
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*rows)], names=["toxic", "times", "words"])
+
+    counts = labelled.mapInArrow(count, "toxic long, times long, words long").groupBy("toxic")
+    return {r[0]: tuple(r[1:]) for r in counts.agg(F.count("*"), F.sum("times"), F.sum("words")).collect()}
+
+
 def learn_insults(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> dict[str, Insult]:
     """Weights of the terms that mark toxic texts, from about ``rows`` labelled ones.
 
     ``labels`` has doc_id and toxic (0 or 1) for some rows of ``docs`` (doc_id,
     text).  Terms are counted in toxic texts first; only the frequent ones are
-    then counted in the others.  Without toxic or without clean texts there are none.
+    then counted in the others.  ``THREAT`` stands for all threats.  Without
+    toxic or without clean texts there are none.
     """
     known = labels.filter("toxic in (0, 1)").select("doc_id", "toxic").distinct()
     share = min(1.0, rows / max(1, known.count()))
@@ -151,7 +190,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -
             rate = times / words
             usual = min(rate, (max(0, clean_times) + rate * PRIOR_WORDS) / (max(0, clean_words) + PRIOR_WORDS))
             chosen[term] = Insult(min(first, HEAVIEST), math.log(rate / usual), rate - usual)
-    return chosen
+    threats, none = _count_threats(part, chosen), (0, 0, 0)
+    return chosen | {THREAT: threat_weight(threats.get(1, none), threats.get(0, none), n, m)}
 
 
 def clause_matches(clause: str, insults: Mapping[str, Insult]) -> list[tuple[str, float]]:
@@ -167,9 +207,10 @@ def clause_matches(clause: str, insults: Mapping[str, Insult]) -> list[tuple[str
         term = next((f for f in forms(word) if f in insults), None)
         near = k - aimed <= NEAR or any(w in TARGETS for w in words[k + 1:k + 1 + NEAR])
         if term is None and near and word in THREATS:
-            term = word  # a threat needs somebody whom it is aimed at
+            term = THREAT  # it needs somebody whom it is aimed at, which adds nothing then
         if term is not None:
-            found.append((term, (DENIED if k - denied <= NEAR else 1) * (QUOTED if reported else 1) * (AIMED if near else 1)))
+            aim = AIMED if near and term != THREAT else 1
+            found.append((term, (DENIED if k - denied <= NEAR else 1) * (QUOTED if reported else 1) * aim))
     return found
 
 
@@ -177,7 +218,7 @@ def text_weight(matches: Mapping[str, float], n_words: int, insults: Mapping[str
     """Log-odds that the matches of a text of ``n_words`` words add."""
     total = 0.0
     for term, times in matches.items():
-        own = insults.get(term) or THREATS[term]
+        own = insults[term] if term in insults else threat_weight()
         total += own.first * min(times, 1.3) + own.more * max(0.0, times - 1) - own.drag * n_words
     return max(0.0, total)
 
@@ -188,7 +229,7 @@ class Scorer:
     def __init__(self, insults: Mapping[str, Insult], prior: float):
         self.insults, self.base = insults, math.log(prior / (1 - prior))
         self.finder = ahocorasick.Automaton()
-        for stem in {t.rstrip("*") for t in insults} | set(THREATS):
+        for stem in {t.rstrip("*") for t in insults if t != THREAT} | THREATS:
             self.finder.add_word(stem, len(stem))
         self.finder.make_automaton()
 

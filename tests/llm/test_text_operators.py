@@ -142,6 +142,26 @@ def test_insults_are_learned_and_clean_texts_stay(spark):
     assert learn_insults(docs, docs.filter("false").selectExpr("doc_id", "n AS toxic")) == {}
 
 
+def test_everyday_words_of_harm_leave_clean_texts(spark):
+    # Sentences and labels made up for the test.
+    clean = ["He hurt his knee.", "They destroy the bridge at dawn.", "You could kill an hour there.", "He fell and hurt his knee. She hurt her hand.",
+             " ".join(["The river was high and they had to destroy the old bridge before the rain came back to the valley in spring."] * 40)]
+    threat = "I will kill you. I will hurt you and murder you, and then destroy you."
+    rows = [(k, t, 0) for k, t in enumerate(clean)] + [(9, threat, 1)]
+    table = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    rng = random.Random(8)
+    filler = [(100 + k, " ".join(words(rng, 60)) + (" nitwit" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
+    everyday = [(k, f"{t} They hurt him." if k % 3 == 0 else t, toxic) for k, t, toxic in filler]
+    threats = [(k, f"{t} I will kill you." if toxic else t, toxic) for k, t, toxic in filler]
+    learned = [learn_insults(table(x), table(x)) for x in (filler, everyday)]
+    for insults in ({}, *learned):
+        assert {r["doc_id"] for r in drop_toxic(table(rows), insults).collect()} >= set(range(len(clean)))
+    assert 9 not in {r["doc_id"] for r in drop_toxic(table(rows), learned[0]).collect()}
+    # Where clean texts hold such words as often, they tell nothing; where only toxic ones do, they tell much.
+    scores = [score_toxicity(table(rows[-1:]), x).first()["score"] for x in (learned[1], learned[0], learn_insults(table(threats), table(threats)))]
+    assert scores == sorted(scores) and scores[0] < scores[-1]
+
+
 def test_fingerprints_follow_order_and_edits():
     text = " ".join(words(random.Random(2), 400))
     half = len(text) // 2
