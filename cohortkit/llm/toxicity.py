@@ -215,12 +215,12 @@ def clause_matches(clause: str, insults: Mapping[str, Insult]) -> list[tuple[str
 
 
 def text_weight(matches: Mapping[str, float], n_words: int, insults: Mapping[str, Insult]) -> float:
-    """Log-odds that the matches of a text of ``n_words`` words add."""
+    """Log-odds that the matches of a text of ``n_words`` words add; a term that is rare for the length takes nothing from others."""
     total = 0.0
     for term, times in matches.items():
         own = insults[term] if term in insults else threat_weight()
-        total += own.first * min(times, 1.3) + own.more * max(0.0, times - 1) - own.drag * n_words
-    return max(0.0, total)
+        total += max(0.0, own.first * min(times, 1.3) + own.more * max(0.0, times - 1) - own.drag * n_words)
+    return total
 
 
 class Scorer:

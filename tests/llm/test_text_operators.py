@@ -17,7 +17,7 @@ from cohortkit.llm.packing import assemble_sequences, pack_sequences
 from cohortkit.llm.page_text import extract_main_text
 from cohortkit.llm.records import CorruptRecord, read_token_records, write_token_records
 from cohortkit.llm.repeated_strings import remove_repeated_strings
-from cohortkit.llm.toxicity import drop_toxic, learn_insults, score_toxicity
+from cohortkit.llm.toxicity import Insult, drop_toxic, learn_insults, score_toxicity
 
 # The last columns clash with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, key long, row string, score double, n int"
@@ -162,6 +162,15 @@ def test_everyday_words_of_harm_leave_clean_texts(spark):
     assert scores == sorted(scores) and scores[0] < scores[-1]
 
 
+def test_a_mild_term_does_not_excuse_insults_in_a_long_text(spark):
+    # Terms, weights and texts made up for the test.
+    insults = {"nitwit": Insult(8.0), "silly": Insult(1.6, 1.0, 0.017)}
+    long = "nitwit again. " * 4 + "plain words. " * 1500
+    docs = spark.createDataFrame([(0, long), (1, long + "silly."), (2, "plain words. " * 1500 + "silly.")], "doc_id long, text string")
+    scores = [r["score"] for r in score_toxicity(docs, insults).orderBy("doc_id").collect()]
+    assert scores[1] >= scores[0] >= 0.7 > scores[2]
+
+
 def test_fingerprints_follow_order_and_edits():
     text = " ".join(words(random.Random(2), 400))
     half = len(text) // 2
