@@ -14,7 +14,7 @@ from cohortkit.llm.jobs import vocabulary
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.order_fingerprints import fingerprint, likeness
 from cohortkit.llm.packing import assemble_sequences, pack_sequences
-from cohortkit.llm.page_text import extract_main_text
+from cohortkit.llm.page_text import extract_main_text, main_text
 from cohortkit.llm.records import CorruptRecord, read_token_records, write_token_records
 from cohortkit.llm.repeated_strings import remove_repeated_strings
 from cohortkit.llm.toxicity import Insult, drop_toxic, learn_insults, score_toxicity
@@ -191,3 +191,19 @@ def test_main_text_of_a_page(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", ""), (1, "u", page)], "page_id long, url string, html string")
     text = "A & B First long paragraph of the article, with bold words and a link in it. Second."
     assert sorted((r["page_id"], r["text"]) for r in extract_main_text(pages).collect()) == [(1, text), (1, text), (2, ""), (3, "")]
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class='layout has-sidebar'><article>{}</article></div></body>",
+    "<body><div class='post comments-open'>{}<div class='comment-list'><article>" + "A reader's long reply. " * 40 + "</article></div></div></body>",
+    "<body><form action='/'><div class='site-header'>Our site</div><div>{}</div><footer>Imprint</footer></form></body>",
+    "<body><div class='sidebar'><main><form>{}</form></main></div><article>A short teaser.</article></body>",
+    "<body><div><p class='notice'>We moved.<p>{}</div></body>",
+    "<body><article><ul><li class='share'>Share this<li>{}</ul></article></body>",
+    "<head><meta charset='utf-8'><body><div>{}</div></body>",
+    "<body><table><tr><td class='menu'>Home<td>{}</table></body>",
+    "<body><article>{}<span class='share'>Tell <span>all</span> friends</span></article></body>",
+])
+def test_wrappers_and_open_elements_lose_no_text(page):
+    text = "The first sentence of this article is long enough to be found, and so is the second one that follows it."
+    assert main_text(page.format(text)) == text
