@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped to lines of text.  The text lengths of a few lines in a
-row are summed; where that sum surges the article starts, and where it dives
-to nothing the article ends.  Text in links, and in parts that name themselves
-menus, adverts, forms or comments, counts as no text.
+row are summed; where that sum surges a stretch of text starts, and where it
+dives to nothing the stretch ends.  The article is the stretch with the most
+text and all others that belong to it.  Text in links, and in parts that name
+themselves menus, adverts, forms or comments, counts as no text.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASIDE = frozenset("nav footer aside form button dialog menu head".split())
 _ARTICLE = ("article", "main")
+# Elements that hold other parts; the rest are lines of text.
+_CONTAINERS = frozenset(("", *_ARTICLE, *"html body div section center form td".split()))
 # Elements that end where one of the second kind starts, unless one of the third stands between.
 _ENDED = [(frozenset(x.split()), frozenset(y.split()), frozenset(z.split())) for x, y, z in (
     ("p", "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -149,8 +152,8 @@ def _keep_wrappers(parts: list[Part]) -> None:
             part.apart = False
 
 
-def text_lines(page: str) -> list[tuple[str, int]]:
-    """(text, characters outside links) of each line; empty lines stand where parts of the page meet."""
+def text_lines(page: str) -> list[tuple[str, int, Part | None]]:
+    """(text, characters outside links, part) of each line; empty lines stand where parts of the page meet."""
     parts, flow = _parse(page)
     for text, part, in_link in flow:
         if text and not in_link:
@@ -161,55 +164,78 @@ def text_lines(page: str) -> list[tuple[str, int]]:
     gone: dict[Part, bool] = {}
     for part in parts:
         gone[part] = part.apart or part.parent is not None and gone[part.parent]
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, Part | None]] = []
     pieces: list[str] = []
-    linked, article, gap = 0, None, False
+    linked, article, gap, home = 0, None, False, parts[0]
     for piece, part, in_link in [*flow, (None, parts[0], False)]:
         if piece is None:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                lines.append((text, max(0, len(text) - linked)))
+                lines.append((text, max(0, len(text) - linked), home))
             pieces.clear()
             linked = 0
         elif gone[part]:
             gap |= part.article is None
         elif piece.strip() or pieces:
             if not pieces and (gap or part.article is not article):
-                lines.extend([("", 0)] * WINDOW)
+                lines.extend([("", 0, None)] * WINDOW)
+            if not pieces:
+                home = part
             gap, article = False, part.article
             pieces.append(piece)
             linked += len(piece) * in_link
     return lines
 
 
+def _home(part: Part) -> Part:
+    """The article around a part, or else the innermost container."""
+    return part.article or next(x for x in part.around() if x.name in _CONTAINERS)
+
+
+def _stretches(lines: list[tuple[str, int, Part | None]]) -> list[tuple[int, int, int, bool]]:
+    """(start, stop, characters outside links, whether they surge) of each run of lines up to where the text dives to nothing."""
+    sizes = [n for _, n, _ in lines] + [0] * WINDOW
+    found, start = [], None
+    for k in range(len(lines) + 1):
+        total = sum(sizes[k:k + WINDOW])
+        if start is None and sizes[k]:
+            start, surges = k, False
+        if start is not None:
+            surges |= total >= SURGE
+            if not total:
+                found.append((start, k, sum(sizes[start:k]), surges))
+                start = None
+    return found
+
+
 def main_text(page: str | None) -> str:
-    """The lines between surge and dive of the stretch that holds the most text, joined by spaces."""
+    """The stretch that holds the most text and those that belong to it, in page order, joined by spaces.
+
+    Within an article all stretches belong together.  Elsewhere those do that
+    surge, and either share a container or are dense: ``SURGE`` characters in a
+    line on average, in containers that stand side by side.
+    """
     lines = text_lines(page or "")
-    sizes = [n for _, n in lines] + [0] * WINDOW
-    sums = [sum(sizes[k:k + WINDOW]) for k in range(len(lines))]
-    best, held, start = (0, 0, 0), 0, None
-    for k, total in enumerate([*sums, 0]):
-        if start is None and total >= SURGE and sizes[k]:
-            # The first lines may be short: go back to where their stretch begins.
-            start, held = k, 0
-            while start and sizes[start - 1]:
-                start -= 1
-                held += sizes[start]
-        elif start is not None and not total:
-            best, start = max(best, (held, -start, k)), None
-        if start is not None:
-            held += sizes[k]
-    if not best[0]:
-        # No stretch surges: a short text is the longest run of lines without a gap.
-        runs, run = [], []
-        for text, n in [*lines, ("", 0)]:
-            if text:
-                run.append((text, n))
-            elif run:
-                runs.append(run)
-                run = []
-        return " ".join(t for t, n in max(runs, key=lambda r: sum(n for _, n in r), default=[]) if n)
-    return " ".join(text for text, _ in lines[-best[1]:best[2]] if text)
+    found = _stretches(lines)
+    best = max(found, key=lambda x: (x[3], x[2], -x[0]), default=None)
+    if not best:
+        return ""
+
+    def homes(stretch: tuple[int, int, int, bool]) -> set[Part]:
+        return {_home(part) for _, n, part in lines[stretch[0]:stretch[1]] if n and part}
+
+    own = homes(best)
+    beside = own | {x.parent for x in own}
+
+    def belongs(stretch: tuple[int, int, int, bool]) -> bool:
+        start, stop, size, surges = stretch
+        other = homes(stretch)
+        if stretch == best or not own.isdisjoint(other):
+            return stretch == best or surges or any(x.article for x in own & other)
+        dense = size >= SURGE * sum(n > 0 for _, n, _ in lines[start:stop])
+        return surges and dense and not any(x.article for x in own | other) and not beside.isdisjoint(other | {x.parent for x in other})
+
+    return " ".join(text for x in found if belongs(x) for text, _, _ in lines[x[0]:x[1]] if text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -207,3 +207,20 @@ def test_main_text_of_a_page(spark):
 def test_wrappers_and_open_elements_lose_no_text(page):
     text = "The first sentence of this article is long enough to be found, and so is the second one that follows it."
     assert main_text(page.format(text)) == text
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div><p>{0}</p><div class='ad'>Buy this now, it is cheap.</div><p>{1}</p></div></body>",
+    "<body><div><p>{0}</p><form>Your address <input></form><p>{1}</p><div class='share'>Tell your friends</div><p>{2}</p></div></body>",
+    "<body><div><div><p>{0}</p></div><aside>An advert.</aside><div><p>{1}</p></div></div><div><p><a href='/'>Other news</a></p></div></body>",
+    "<body><article><p>{0}</p><ul><li><a href='#1'>One</a><li><a href='#2'>Two</a><li><a href='#3'>Three</a></ul><p>{1}</p><p>{2}</p></article></body>",
+    "<body><main><p>{0}</p><ol><li><a href='#1'>One</a><li><a href='#2'>Two</a><li><a href='#3'>Three</a></ol><p>{2}</p></main><div><p>{1}</p></div></body>",
+])
+def test_all_stretches_of_an_article_are_kept(page):
+    parts = ["The first part of this article is the longer one, as it says the same thing over and over again. " * 2,
+             "The second part is shorter, but it is still long enough to be told from a caption or a button.", "The end."]
+    if "<main>" in page:
+        want = (0, 2)
+    else:
+        want = [k for k in range(3) if f"{{{k}}}" in page and (k < 2 or "<article>" in page)]
+    assert main_text(page.format(*parts)) == " ".join(parts[k].strip() for k in want)
