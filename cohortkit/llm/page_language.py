@@ -37,7 +37,7 @@ def gram_buckets(data: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(texts: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages of ``text, lang`` and the log shares of letter groups in each, from about ``rows`` texts."""
+    """Languages of ``text, lang`` and the log shares of letter groups in each, from about ``rows`` distinct texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -49,9 +49,11 @@ def learn_languages(texts: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str
             at = np.flatnonzero(n)
             yield pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()), "bucket": at, "n": n[at]})
 
-    share = min(1.0, rows / max(1, texts.count()))
-    part = texts.select("text", "lang").filter("text is not null and lang is not null")
-    part = part.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = texts.select("text", "lang").filter("text is not null and lang is not null")
+    # Copies count once: they are told by two hashes, so that no text is sent to be compared until the sample is drawn.
+    signs = known.select(F.xxhash64("text").alias("sign"), F.xxhash64(F.lit(1), "text")).distinct()
+    share = min(1.0, rows / max(1, signs.count()))
+    part = known.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
     counts = part.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
     table = np.full((len(langs), BUCKETS), 0.5)

@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from cohortkit.llm.mixing import mix_sources, slot_pattern
 from cohortkit.llm.neighbours import nearest_neighbours
-from cohortkit.llm.page_language import identify_languages
+from cohortkit.llm.page_language import identify_languages, learn_languages
 
 
 def test_every_prefix_keeps_to_the_weights():
@@ -65,6 +65,16 @@ def test_languages_from_text_markup_and_host(spark):
     assert all(got[k] == ("en", "fr")[k % 2] for k in range(60))
 
 
+def test_copies_of_a_text_teach_a_language_once(spark):
+    rng = random.Random(7)
+    rows = [("".join(rng.choices("abcdefgh ", k=80)), "en") for _ in range(300)]
+    once = spark.createDataFrame(rows, "text string, lang string")
+    often = once.unionByName(spark.createDataFrame(rows[:2] * 400, once.schema))
+    for sample in (1000, 100):
+        (langs, shares), (same, other) = learn_languages(once, sample), learn_languages(often, sample)
+        assert langs == same == ["en"] and np.array_equal(shares, other)
+
+
 def test_pipeline_takes_out_copies_and_keeps_the_rest(spark, tmp_path):
     rng = random.Random(6)
     write = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) for _ in range(n))
