@@ -8,7 +8,12 @@ slot if they share those runs in the same order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 from cohortkit.llm.common import mix64
 from cohortkit.llm.shingles import BASE, powers
@@ -52,6 +57,16 @@ def fingerprint(text: str) -> np.ndarray:
     return np.where(count > 0, (joined >> np.uint64(32)).astype(np.uint32) | np.uint32(1), out)
 
 
+def add_fingerprints(texts: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
+    """All rows of ``texts`` in their order, with the fingerprint of ``column`` as the bytes of its hashes; nulls count as empty."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([fingerprint(x.as_py() or "").tobytes() for x in batch[column]], pa.binary())
+            yield pa.record_batch([*batch.columns, prints], names=[*batch.schema.names, name])
+
+    return texts.mapInArrow(sign, StructType([*texts.schema.fields]).add(name, BinaryType()))
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of equal slots among those that either text fills; two empty texts are equal."""
     used = (a != EMPTY) | (b != EMPTY)

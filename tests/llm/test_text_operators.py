@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from cohortkit.llm.jobs import vocabulary
 from cohortkit.llm.near_duplicates import near_duplicates
-from cohortkit.llm.order_fingerprints import fingerprint, likeness
+from cohortkit.llm.order_fingerprints import add_fingerprints, fingerprint, likeness
 from cohortkit.llm.packing import assemble_sequences, pack_sequences
 from cohortkit.llm.page_text import extract_main_text, main_text
 from cohortkit.llm.records import CorruptRecord, read_token_records, write_token_records
@@ -182,6 +182,12 @@ def test_fingerprints_follow_order_and_edits():
     assert likeness(own, fingerprint(" ".join(words(random.Random(9), 400)))) < 0.1
 
 
+def test_every_row_of_a_table_gets_its_fingerprint(docs, texts):
+    rows = add_fingerprints(docs).collect()
+    assert len(rows) == docs.count() and rows[0]["fingerprint"] == fingerprint("").tobytes()
+    assert all(r["fingerprint"] == fingerprint(r["text"] or "").tobytes() for r in rows)
+
+
 def test_main_text_of_a_page(spark):
     article = "<h1>A &amp; B</h1><p>First  long\nparagraph of the article, with <b>bold</b> words and a <a href='/x'>link</a> in it.</p><p>Second.</p>"
     page = ("<html><head><title>T</title><script>var a = '<p>no</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
