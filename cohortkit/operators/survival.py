@@ -29,8 +29,14 @@ HALF_TOLERANCE = 1e-9
 
 
 def _df(spark, rows, schema):
-    return spark.createDataFrame([tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows],
-                                 schema)
+    """Rows as a DataFrame; numbers without a value (NaN) become NULL, infinite ones stay."""
+    return spark.createDataFrame([tuple(_plain(v) for v in r) for r in rows], schema)
+
+
+def _plain(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else float(v)
+    return v
 
 
 # --- Kaplan-Meier -----------------------------------------------------------
