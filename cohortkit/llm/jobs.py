@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.centroids import cluster_vectors
 from cohortkit.llm.common import documents
+from cohortkit.llm.decontamination import find_test_passages
 from cohortkit.llm.mixing import mix_sources, smoothed_shares
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.neighbours import nearest_neighbours
@@ -16,6 +18,7 @@ from cohortkit.llm.page_language import identify_languages
 from cohortkit.llm.page_text import extract_main_text
 from cohortkit.llm.records import read_token_records, write_token_records
 from cohortkit.llm.repeated_strings import remove_repeated_strings
+from cohortkit.llm.source_audit import source_divergence
 from cohortkit.llm.toxicity import learn_insults, score_toxicity
 from cohortkit.session import new_run_dir
 
@@ -87,3 +90,24 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold ten consecutive words of a benchmark item, with the items found in each."""
+    found = find_test_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of all whole vectors of 64 components around 16 centroids, after three rounds."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    clustered = cluster_vectors(vectors, components=64, clusters=16, rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of terms lies from that of the other sources and of its language."""
+    return source_divergence(documents(spark, folder))

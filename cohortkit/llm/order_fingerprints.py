@@ -8,12 +8,12 @@ slot if they share those runs in the same order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from cohortkit.llm.common import mix64
 from cohortkit.llm.shingles import BASE, powers
@@ -57,8 +57,22 @@ def fingerprint(text: str) -> np.ndarray:
     return np.where(count > 0, (joined >> np.uint64(32)).astype(np.uint32) | np.uint32(1), out)
 
 
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Share of equal slots among those that either text fills; two empty texts are equal."""
+    used = (a != EMPTY) | (b != EMPTY)
+    return float(((a == b) & used).sum() / used.sum()) if used.any() else 1.0
+
+
+def _new_columns(rows: Sequence[str], names: Sequence[str]) -> None:
+    taken = {c.lower() for c in rows} & {c.lower() for c in names}
+    if taken:
+        raise ValueError(f"columns are there already: {sorted(taken)}")
+
+
 def add_fingerprints(texts: DataFrame, column: str = "text", name: str = "fingerprint") -> DataFrame:
     """All rows of ``texts`` in their order, with the fingerprint of ``column`` as the bytes of its hashes; nulls count as empty."""
+    _new_columns(texts.columns, [name])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array([fingerprint(x.as_py() or "").tobytes() for x in batch[column]], pa.binary())
@@ -67,7 +81,33 @@ def add_fingerprints(texts: DataFrame, column: str = "text", name: str = "finger
     return texts.mapInArrow(sign, StructType([*texts.schema.fields]).add(name, BinaryType()))
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of equal slots among those that either text fills; two empty texts are equal."""
-    used = (a != EMPTY) | (b != EMPTY)
-    return float(((a == b) & used).sum() / used.sum()) if used.any() else 1.0
+def compare_texts(rows: DataFrame, column: str, others: Sequence[str], keep: StructType,
+                  prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None) -> DataFrame:
+    """The ``keep`` columns of all rows, ``<column>_print`` of each text column, and ``<other>_likeness`` to ``column``.
+
+    ``prepare`` may turn the batches of ``rows`` into those that hold the text
+    columns, within the same pass.  Nulls count as empty.  A text that also
+    stood in the row before is not read again.
+    """
+    prints = [f"{c}_print" for c in (column, *others)]
+    alike = [f"{c}_likeness" for c in others]
+    _new_columns(keep.names, [*prints, *alike])
+    schema = StructType([*keep.fields, *[StructField(c, BinaryType()) for c in prints], *[StructField(c, DoubleType()) for c in alike]])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[str, np.ndarray] = {}
+        for batch in prepare(batches) if prepare else batches:
+            signed = []
+            for texts in zip(*(batch[c] for c in (column, *others))):
+                now = {}
+                for text in (x.as_py() or "" for x in texts):
+                    now[text] = seen[text] if text in seen else now[text] if text in now else fingerprint(text)
+                    signed.append(now[text])
+                seen = now
+            width = len(prints)
+            columns = [signed[k::width] for k in range(width)]
+            yield pa.record_batch([*[batch[c] for c in keep.names], *[pa.array([x.tobytes() for x in c], pa.binary()) for c in columns],
+                                   *[pa.array([likeness(a, b) for a, b in zip(columns[0], c)], pa.float64()) for c in columns[1:]]],
+                                  names=schema.names)
+
+    return rows.mapInArrow(compare, schema)
