@@ -17,7 +17,8 @@ from cohortkit.llm.packing import pack_sequences
 from cohortkit.llm.repeated_strings import remove_repeated_strings
 from cohortkit.llm.toxicity import drop_toxic, learn_insults
 
-# Bytes that fifty words hold at least: shared passages from this length on are cut.
+# Shared passages of this many words are cut; they hold this many bytes at least.
+PASSAGE_WORDS = 50
 PASSAGE_BYTES = 200
 
 
@@ -34,12 +35,10 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that also stand elsewhere.
-
-    Characters that a cut halves go too, as do replacement characters (U+FFFD) in texts with a cut.
-    """
-    cut = remove_repeated_strings(docs, PASSAGE_BYTES, docs.columns)
-    text = F.when(F.size("spans") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("row.text"))
+    """Documents without the passages of fifty words or more that also stand elsewhere."""
+    others = [c for c in docs.columns if c != "text"]
+    cut = remove_repeated_strings(docs.withColumn("no_text", F.isnull("text")), PASSAGE_BYTES, [*others, "no_text"], PASSAGE_WORDS)
+    text = F.when(~F.col("row.no_text"), F.col("kept").cast("string"))
     new = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
     return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
