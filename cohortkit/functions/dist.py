@@ -1,17 +1,17 @@
-"""Distribution functions for test statistics (pure Python, driver side).
+"""Distribution functions for test statistics.
 
-Normal, Student t, chi-square and F tails plus the normal quantile, built on
-the regularised incomplete gamma and beta functions (series and continued
-fraction evaluations).  They are applied to a handful of statistics per
-report, never to data-sized columns.
+Normal, Student t, chi-square and F tails plus quantiles.  The incomplete
+gamma and beta functions behind them are integrated numerically.  They are
+applied to a handful of statistics per report, never to data-sized columns.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from statistics import NormalDist
 
-_EPS = 1e-15
-_TINY = 1e-300
+import numpy as np
 
 
 def norm_cdf(x: float) -> float:
@@ -27,86 +27,61 @@ def norm_pdf(x: float) -> float:
 
 
 def norm_ppf(p: float) -> float:
-    """Standard normal quantile (rational start, then Newton steps on erfc)."""
-    if not 0.0 < p < 1.0:
-        if p == 0.0:
-            return -math.inf
-        if p == 1.0:
-            return math.inf
+    """Standard normal quantile."""
+    if not 0.0 <= p <= 1.0:
         raise ValueError("p outside [0, 1]")
-    # Initial approximation (Acklam-style rational fit), refined by Newton.
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02,
-         -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01,
-         -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549732539343734e00,
-         4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
-    plow = 0.02425
-    if p < plow:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    elif p <= 1 - plow:
-        q = p - 0.5
-        r = q * q
-        x = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
-            (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    else:
-        q = math.sqrt(-2 * math.log(1 - p))
-        x = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    for _ in range(3):
-        err = norm_cdf(x) - p
-        pdf = norm_pdf(x)
-        if pdf <= 0:
-            break
-        x -= err / pdf
-    return x
+    return NormalDist().inv_cdf(p) if 0.0 < p < 1.0 else math.inf * (p - 0.5)
 
 
-# --- incomplete gamma ------------------------------------------------------
+def normal_tail(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log P(Z > z) and the hazard, density over tail, for whole arrays and however far out.
+
+    Between -2 and 2 the distribution function is a power series; beyond, the
+    ratio of tail and density is a continued fraction in |z|.
+    """
+    size = np.abs(z)
+    density = np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+    far = np.maximum(size, 2.0)
+    fraction = far
+    for k in range(160, 0, -1):
+        fraction = far + k / fraction
+    near = np.clip(z, -2.0, 2.0)
+    term = total = near
+    for k in range(1, 40):
+        term = term * near * near / (2 * k + 1)
+        total = total + term
+    middle = 0.5 - total * density
+    with np.errstate(divide="ignore", invalid="ignore"):
+        log_tail = np.where(size < 2, np.log(np.maximum(middle, 1e-9)),
+                            np.where(z > 0, -0.5 * z * z - 0.5 * math.log(2 * math.pi) - np.log(fraction), np.log1p(-density / fraction)))
+    return log_tail, np.where(z >= 2, fraction, density / np.exp(np.maximum(log_tail, -5.0)))
+
+
+# --- incomplete gamma and beta -------------------------------------------------
+
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
-def _gamma_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10000):
-        ap += 1
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cf(a: float, x: float) -> float:
-    b = x + 1 - a
-    c = 1 / _TINY
-    d = 1 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+
+def _integral(log_f: Callable[[np.ndarray], np.ndarray], scale: float) -> float:
+    """Integral over (0, inf) of a falling function, given by its log; each octave of the axis is one Gauss rule."""
+    low = scale * np.exp2(np.arange(-60.0, 40.0))
+    start = np.concatenate([[0.0], low])
+    width = np.concatenate([low[:1], low])
+    at = start[:, None] + width[:, None] * (_NODES + 1) / 2
+    return float(np.sum(np.exp(log_f(at)) * _WEIGHTS * width[:, None] / 2))
 
 
 def gammainc_upper(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
+    """Regularised upper incomplete gamma Q(a, x); the smaller tail is integrated."""
     if x <= 0:
         return 1.0
-    if x < a + 1:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cf(a, x)
+    if math.isinf(x):
+        return 0.0
+    if x >= a:
+        head = (a - 1) * math.log(x) - x - math.lgamma(a)
+        return min(1.0, _integral(lambda s: head + (a - 1) * np.log1p(s / x) - s, 1.0))
+    head = a * math.log(x) - math.lgamma(a)
+    return max(0.0, 1.0 - _integral(lambda s: head - a * s - x * np.exp(-s), 1.0 / a))
 
 
 def chi2_sf(x: float, df: float) -> float:
@@ -115,47 +90,15 @@ def chi2_sf(x: float, df: float) -> float:
     return gammainc_upper(df / 2.0, x / 2.0)
 
 
-# --- incomplete beta -------------------------------------------------------
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1, a - 1
-    c = 1.0
-    d = 1 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1) / (a + b + 2):
-        return math.exp(lbt) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _beta_cf(b, a, 1 - x) / b
+    """Regularised incomplete beta I_x(a, b); the smaller tail is integrated."""
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    if x > a / (a + b):
+        return max(0.0, 1.0 - betainc(b, a, 1 - x)) if 1 - x < b / (a + b) else 1.0
+    head = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x)
+    rest = 1 - x
+    return min(1.0, _integral(lambda s: head - a * s + (b - 1) * np.log(rest - x * np.expm1(-s)), 1.0 / a))
 
 
 def t_sf(t: float, df: float) -> float:

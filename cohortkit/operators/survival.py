@@ -13,19 +13,22 @@ p x p Newton systems are finished on the driver.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.dist import chi2_sf, exp_or_inf, norm_sf
+from cohortkit.functions.dist import chi2_sf, exp_or_inf, norm_sf, normal_tail
 from cohortkit.operators.joins import checked_broadcast
 from cohortkit.session import cut_lineage
 
 Z975 = 1.959964
 # Curves come from sums of logs, so a level counts as reached within this distance.
 HALF_TOLERANCE = 1e-9
+# Standard errors, per standard deviation of the covariate, from which a likelihood counts as flat.
+ENDLESS_SE = 50.0
 
 
 def _df(spark, rows, schema):
@@ -234,72 +237,111 @@ def _per_time(data: DataFrame, covs, beta, means, weight):
     return rows, cols
 
 
+# Tied deaths of a day whose terms are added one by one; the sum over any more has a closed form.
+_SINGLE_TERMS = 32
+
+
+def _many_ties(first: np.ndarray, step: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of log(x), 1/x and 1/x^2 over x = first, first - step, ... with ``n`` terms each.
+
+    Euler-Maclaurin sums at midpoints; the last x must be many steps above 0.
+    """
+    high = first / step + 0.5
+    low = high - n
+
+    def corrected(integral, d1, d3, d5):
+        return integral - (d1(high) - d1(low)) / 24 + 7 * (d3(high) - d3(low)) / 5760 - 31 * (d5(high) - d5(low)) / 967680
+
+    logs = corrected(n * np.log(low) + high * np.log1p(n / low) - n, lambda x: 1 / x, lambda x: 2 / x ** 3, lambda x: 24 / x ** 5)
+    ones = corrected(np.log1p(n / low), lambda x: -1 / x ** 2, lambda x: -6 / x ** 4, lambda x: -120 / x ** 6)
+    squares = corrected(n / low / high, lambda x: -2 / x ** 3, lambda x: -24 / x ** 5, lambda x: -720 / x ** 7)
+    return logs + n * np.log(step), ones / step, squares / step ** 2
+
+
+def _outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a[:, :, None] * b[:, None, :]
+
+
 def _efron(rows, p: int):
-    """Log partial likelihood, score and information (Efron ties) from per-time sums."""
-    iu = np.triu_indices(p)
+    """Log partial likelihood, score, information and the parts of each event time, from per-time sums.
 
-    def sym(vec):
-        m = np.zeros((p, p))
-        m[iu] = vec
-        return m + np.triu(m, 1).T
-
-    t = len(rows)
-    r0 = np.array([r["r0"] for r in rows])
-    r1 = np.array([[r[f"r1_{j}"] for j in range(p)] for r in rows]).reshape(t, p)
-    r2 = np.array([sym([r[f"r2_{k}"] for k in range(len(iu[0]))]) for r in rows]).reshape(t, p, p)
-    # risk sets: suffix sums over increasing time
-    s0 = np.cumsum(r0[::-1])[::-1]
-    s1 = np.cumsum(r1[::-1], axis=0)[::-1]
-    s2 = np.cumsum(r2[::-1], axis=0)[::-1]
-    loglik = 0.0
-    score = np.zeros(p)
-    info = np.zeros((p, p))
-    per_time = []
-    for i, r in enumerate(rows):
-        d = int(round(r["d"]))
-        if d == 0:
-            per_time.append(None)
-            continue
-        wbar = r["dw"] / d
-        a0 = r["a0"]
-        a1 = np.array([r[f"a1_{j}"] for j in range(p)])
-        a2 = sym([r[f"a2_{k}"] for k in range(len(iu[0]))])
-        loglik += r["ueta"]
-        score += np.array([r[f"u_{j}"] for j in range(p)])
-        h0 = 0.0
-        h1 = np.zeros(p)
-        v_t = np.zeros((p, p))
-        # hazard increments: dL = sum wbar/den and sum wbar*mean/den, over all
-        # d Efron terms (rows still at risk after t) and weighted by (1 - l/d)
-        # (the tied event rows themselves, whose risk shrinks term by term)
-        dl1 = np.zeros(p)
-        dl0_ev, dl1_ev = 0.0, np.zeros(p)
-        for l in range(d):
-            f = l / d
-            den = s0[i] - f * a0
-            num1 = s1[i] - f * a1
-            num2 = s2[i] - f * a2
-            loglik -= wbar * math.log(den)
-            score -= wbar * num1 / den
-            v = num2 / den - np.outer(num1, num1) / den ** 2
-            info += wbar * v
-            h0 += wbar / den
-            h1 += wbar * num1 / den
-            v_t += wbar * v
-            dl1 += wbar * num1 / den ** 2
-            dl0_ev += (1 - f) * wbar / den
-            dl1_ev += (1 - f) * wbar * num1 / den ** 2
-        per_time.append((r["time"], d, r["dw"], h0, h1, v_t, dl1, dl0_ev, dl1_ev))
-    return loglik, score, info, per_time
-
-
-def cox_fit(data: DataFrame, covs: Sequence[str], weight: str | None = None, max_iter: int = 30,
+    With d deaths at a time, term l = 0 .. d - 1 takes the share l / d of the
+    dead out of the risk set.  The work depends on the number of times, not on
+    the deaths.
+    """
+    upper = np.triu_indices(p)
+
+    def vectors(name):
+        return np.array([[r[f"{name}_{j}"] for j in range(p)] for r in rows], float).reshape(len(rows), p)
+
+    def matrices(name):
+        out = np.zeros((len(rows), p, p))
+        values = np.array([[r[f"{name}_{k}"] for k in range(len(upper[0]))] for r in rows], float).reshape(len(rows), -1)
+        out[:, upper[0], upper[1]] = values
+        out[:, upper[1], upper[0]] = values
+        return out
+
+    def at_risk(x):
+        return np.cumsum(x[::-1], axis=0)[::-1]
+
+    one = {c: np.array([r[c] for r in rows], float) for c in ("time", "r0", "a0", "d", "dw", "ueta")}
+    d = np.rint(one["d"])
+    dead = d > 0
+    s0, s1, s2 = (at_risk(x)[dead] for x in (one["r0"], vectors("r1"), matrices("r2")))
+    a0, a1, a2, u = one["a0"][dead], vectors("a1")[dead], matrices("a2")[dead], vectors("u")[dead]
+    d, dw = d[dead], one["dw"][dead]
+    wbar = dw / d
+
+    # Sums over the terms: log of the risk, 1 / risk, mean, variance, mean / risk, and the
+    # last two but one weighted by the share of the dead still in the set.
+    logs, inv, own = np.zeros((3, len(d)))
+    mean, slope, own_slope = np.zeros((3, len(d), p))
+    var = np.zeros((len(d), p, p))
+    for back in range(1, _SINGLE_TERMS + 1):
+        on = (d >= back).astype(float)
+        f = np.maximum(d - back, 0) / d
+        risk = s0 - f * a0
+        m = (s1 - f[:, None] * a1) / risk[:, None]
+        logs += on * np.log(risk)
+        inv += on / risk
+        own += on * (1 - f) / risk
+        mean += on[:, None] * m
+        slope += (on / risk)[:, None] * m
+        own_slope += (on * (1 - f) / risk)[:, None] * m
+        var += on[:, None, None] * ((s2 - f[:, None, None] * a2) / risk[:, None, None] - _outer(m, m))
+    many = d > _SINGLE_TERMS
+    if many.any():
+        n, c0, c1, c2 = (d - _SINGLE_TERMS)[many], a0[many], a1[many], a2[many]
+        log_sum, ones, squares = _many_ties(s0[many], c0 / d[many], n)
+        # Each term's sums are a fixed part plus one in proportion to the risk: s - f a = fixed + risk * a / a0.
+        ratio = s0[many] / c0
+        fixed, part = s1[many] - ratio[:, None] * c1, c1 / c0[:, None]
+        fixed2, part2 = s2[many] - ratio[:, None, None] * c2, c2 / c0[:, None, None]
+        n1, o1, q1 = n[:, None], ones[:, None], squares[:, None]
+        n2, o2, q2 = n1[:, None], o1[:, None], q1[:, None]
+        logs[many] += log_sum
+        inv[many] += ones
+        own[many] += (1 - ratio) * ones + n / c0
+        mean[many] += fixed * o1 + n1 * part
+        slope[many] += fixed * q1 + part * o1
+        own_slope[many] += (1 - ratio)[:, None] * (fixed * q1 + part * o1) + (fixed * o1 + n1 * part) / c0[:, None]
+        var[many] += (fixed2 * o2 + n2 * part2 - _outer(fixed, fixed) * q2 - (_outer(fixed, part) + _outer(part, fixed)) * o2
+                      - n2 * _outer(part, part))
+    w1 = wbar[:, None]
+    loglik = float(one["ueta"].sum() - (wbar * logs).sum())
+    events = {"time": one["time"][dead], "d": d, "dw": dw, "u": u, "h0": wbar * inv, "mean": w1 * mean, "var": w1[:, None] * var,
+              "h1": w1 * slope, "own_h0": wbar * own, "own_h1": w1 * own_slope}
+    return loglik, (u - w1 * mean).sum(axis=0), events["var"].sum(axis=0), events
+
+
+def cox_fit(data: DataFrame, covs: Sequence[str], weight: str | None = None, max_iter: int = 50,
             tol: float = 1e-9) -> dict:
     """Newton-Raphson for the Efron partial likelihood; one Spark pass per step.
 
     ``data`` has columns time, status, the covariates (and the weight).
     Covariates are centred by their means (estimates unchanged).  Constant
-    covariates are reported with NULL estimates.
+    covariates are reported with NULL estimates, and a fit that does not
+    settle warns.  ``endless`` marks coefficients without a finite maximum.
     """
     stats = data.agg(F.count(F.lit(1)).alias("n"), F.sum("status").alias("d"),
                      *[F.avg(c).alias(f"m_{c}") for c in covs],
@@ -311,11 +353,12 @@ def cox_fit(data: DataFrame, covs: Sequence[str], weight: str | None = None, max
     beta = np.zeros(p)
     ll0 = ll = None
     info = np.zeros((p, p))
-    per_time = []
+    events: dict = {}
     if p and n_event:
         rows, _ = _per_time(data, active, beta, means, weight)
-        ll, score, info, per_time = _efron(rows, p)
+        ll, score, info, events = _efron(rows, p)
         ll0 = ll
+        converged = False
         for _ in range(max_iter):
             try:
                 step = np.linalg.solve(info, score)
@@ -324,17 +367,22 @@ def cox_fit(data: DataFrame, covs: Sequence[str], weight: str | None = None, max
             new = beta + step
             for _half in range(20):
                 rows, _ = _per_time(data, active, new, means, weight)
-                ll_new, score_new, info_new, pt_new = _efron(rows, p)
+                ll_new, score_new, info_new, events_new = _efron(rows, p)
                 if ll_new >= ll - 1e-12 or not math.isfinite(ll):
                     break
                 new = beta + (new - beta) / 2
             converged = abs(ll_new - ll) <= tol * (abs(ll) + 1e-12)
-            beta, ll, score, info, per_time = new, ll_new, score_new, info_new, pt_new
+            beta, ll, score, info, events = new, ll_new, score_new, info_new, events_new
             if converged:
                 break
+        if not converged:
+            warnings.warn(f"no convergence in {max_iter} steps for the survival model of {active}", RuntimeWarning, stacklevel=2)
     cov = np.linalg.inv(info) if p and n_event and np.linalg.matrix_rank(info) == p else None
+    spread = np.array([stats[f"s_{c}"] for c in active], dtype=float)
+    endless = np.sqrt(np.maximum(np.diag(cov), 0)) * spread > ENDLESS_SE if cov is not None else np.zeros(p, bool)
     return {"covs": list(covs), "active": active, "beta": beta, "cov": cov, "loglik": ll, "loglik0": ll0,
-            "n": n, "n_event": n_event, "means": means, "info": info, "per_time": per_time, "weight": weight}
+            "n": n, "n_event": n_event, "means": means, "info": info, "events": events, "times": [r["time"] for r in rows] if events else [],
+            "weight": weight, "endless": endless}
 
 
 def cox_rows(fit: dict, robust_se: np.ndarray | None = None):
@@ -344,6 +392,10 @@ def cox_rows(fit: dict, robust_se: np.ndarray | None = None):
         if c in fit["active"] and se_all is not None:
             j = fit["active"].index(c)
             b, se = float(fit["beta"][j]), float(se_all[j])
+            if fit["endless"][j]:  # the likelihood keeps rising, so only the direction is known
+                b = math.copysign(math.inf, b)
+                out.append((c, b, math.inf if b > 0 else 0.0, None, None, None, None, None))
+                continue
             z = b / se if se > 0 else math.nan
             p = min(1.0, 2 * norm_sf(abs(z))) if not math.isnan(z) else math.nan
             out.append((c, b, exp_or_inf(b), se, z, p, exp_or_inf(b - Z975 * se), exp_or_inf(b + Z975 * se)))
@@ -363,63 +415,50 @@ def cox_report(data: DataFrame, covs: Sequence[str]) -> DataFrame:
     return _df(data.sparkSession, rows, COX_SCHEMA)
 
 
-def cox_robust_report(data: DataFrame, covs: Sequence[str], weight: str) -> DataFrame:
-    """Weighted Cox fit with the sandwich variance I^-1 (sum w^2 U U') I^-1.
+def cox_robust_report(data: DataFrame, covs: Sequence[str], weight: str, cluster: str | None = None) -> DataFrame:
+    """Weighted Cox fit with the sandwich variance I^-1 (sum U U') I^-1 of weighted score residuals U.
 
-    Per-patient score residuals come from the per-time hazard increments
-    (a table bounded by the number of distinct times, broadcast after a size
-    check) joined back to the patient rows on Spark.
+    Residuals are added up per ``cluster`` first, if one is named.  Each row
+    gets the hazard sums up to its own time from a table with one row for each
+    distinct time.
     """
     data = cut_lineage(data)
     fit = cox_fit(data, covs, weight=weight)
     spark = data.sparkSession
     schema = "term string, coef double, hr double, robust_se double, z double, p double, hr_lo double, hr_hi double"
-    active = fit["active"]
+    active, events = fit["active"], fit["events"]
     p = len(active)
     if fit["cov"] is None or not p:
         return _df(spark, [(c, None, None, None, None, None, None, None) for c in covs], schema)
-    events = [pt for pt in fit["per_time"] if pt is not None]
-    h0c, h1c = 0.0, np.zeros(p)
-    cum = []
-    for t, d, dw, h0, h1, _v, dl1, dl0_ev, dl1_ev in events:
-        # censored rows at t: increments through t; event rows at t: through
-        # the previous event time plus their own Efron-weighted share of t
-        ev0, ev1 = h0c + dl0_ev, h1c + dl1_ev
-        h0c += h0
-        h1c = h1c + dl1
-        cum.append((float(t), float(h0c), *[float(v) for v in h1c], float(ev0), *[float(v) for v in ev1],
-                    *[float(v) for v in (h1 / dw)]))
-    cols = ["t", "cum_h0", *[f"cum_h1_{j}" for j in range(p)], "ev_h0", *[f"ev_h1_{j}" for j in range(p)],
-            *[f"xbar_{j}" for j in range(p)]]
-    cum_df = spark.createDataFrame(cum, ", ".join(f"{c} double" for c in cols))
-    # as-of lookup: cumulative hazard sums at the last event time <= each patient's time
-    base = data.select("time", "status", F.col(weight).cast("double").alias("w"),
-                       *[(F.col(c).cast("double") - float(m)).alias(f"x_{j}") for j, (c, m) in
-                         enumerate(zip(active, fit["means"]))])
-    times = base.select("time").distinct()
-    asof = (times.join(checked_broadcast(cum_df), F.col("t") <= F.col("time"))
-            .groupBy("time").agg(F.max_by(F.struct(*cols), F.col("t")).alias("c")))
-    exact = cum_df.select(F.col("t").alias("time"), *[F.col(f"xbar_{j}").alias(f"ex_{j}") for j in range(p)])
-    j = base.join(asof, "time", "left").join(checked_broadcast(exact), "time", "left")
-    eta = F.lit(0.0)
-    for k in range(p):
-        eta = eta + F.col(f"x_{k}") * float(fit["beta"][k])
-    risk = F.exp(eta)
-    u = []
-    for k in range(p):
-        ev = F.when(F.col("status") == 1, F.col(f"x_{k}") - F.col(f"ex_{k}")).otherwise(0.0)
-        ev_row = F.col("status") == 1
-        l0 = F.when(ev_row, F.col("c.ev_h0")).otherwise(F.col("c.cum_h0"))
-        l1 = F.when(ev_row, F.col(f"c.ev_h1_{k}")).otherwise(F.col(f"c.cum_h1_{k}"))
-        at_risk = risk * (F.col(f"x_{k}") * F.coalesce(l0, F.lit(0.0)) - F.coalesce(l1, F.lit(0.0)))
-        u.append((ev - at_risk).alias(f"u_{k}"))
-    uu = j.select("w", *u)
-    sums = uu.agg(*[F.sum(F.col("w") * F.col("w") * F.col(f"u_{a}") * F.col(f"u_{b}")).alias(f"s_{a}_{b}")
-                    for a in range(p) for b in range(p)]).first()
+    # Rows still at risk after a time carry its whole hazard; those that die at it only their share.
+    hazard = np.column_stack([events["h0"], events["h1"]])
+    own = np.column_stack([events["own_h0"], events["own_h1"]])
+    total = np.vstack([np.zeros(p + 1), np.cumsum(hazard, axis=0)])
+    times = np.array(fit["times"], float)
+    after = np.searchsorted(events["time"], times, "right")
+    here = np.isin(times, events["time"])
+    at = np.maximum(after - 1, 0)
+    dying = np.where(here[:, None], total[at] + own[at], 0.0)
+    centre = np.where(here[:, None], (events["mean"] / events["dw"][:, None])[at], 0.0)
+    names = ["time", *[f"h_{k}" for k in range(p + 1)], *[f"o_{k}" for k in range(p + 1)], *[f"c_{k}" for k in range(p)]]
+    table = spark.createDataFrame(np.column_stack([times, total[after], dying, centre]).tolist(), ", ".join(f"{c} double" for c in names))
+    rows = data.select("time", "status", F.col(weight).cast("double").alias("w"), (F.col(cluster) if cluster else F.lit(None)).alias("cluster"),
+                       *[(F.col(c).cast("double") - float(m)).alias(f"x_{k}") for k, (c, m) in enumerate(zip(active, fit["means"]))])
+    risk = F.exp(sum((F.col(f"x_{k}") * float(b) for k, b in enumerate(fit["beta"])), F.lit(0.0)))
+    died = F.col("status") == 1
+
+    def hazard_sum(k):
+        return F.when(died, F.col(f"o_{k}")).otherwise(F.col(f"h_{k}"))
+
+    residuals = [(F.col("w") * (F.when(died, F.col(f"x_{k}") - F.col(f"c_{k}")).otherwise(0.0)
+                                - risk * (F.col(f"x_{k}") * hazard_sum(0) - hazard_sum(k + 1)))).alias(f"u_{k}") for k in range(p)]
+    scores = rows.join(checked_broadcast(table), "time").select("cluster", *residuals)
+    if cluster:
+        scores = scores.groupBy("cluster").agg(*[F.sum(f"u_{k}").alias(f"u_{k}") for k in range(p)])
+    sums = scores.agg(*[F.sum(F.col(f"u_{a}") * F.col(f"u_{b}")).alias(f"s_{a}_{b}") for a in range(p) for b in range(p)]).first()
     meat = np.array([[sums[f"s_{a}_{b}"] for b in range(p)] for a in range(p)])
     robust = fit["cov"] @ meat @ fit["cov"]
-    rows = cox_rows(fit, np.sqrt(np.diag(robust)))
-    return _df(spark, rows, schema)
+    return _df(spark, cox_rows(fit, np.sqrt(np.diag(robust))), schema)
 
 
 def zph_test(data: DataFrame, covs: Sequence[str], km_all: DataFrame) -> DataFrame:
@@ -433,34 +472,14 @@ def zph_test(data: DataFrame, covs: Sequence[str], km_all: DataFrame) -> DataFra
     if fit["cov"] is None or not p:
         return _df(spark, [], schema)
     curve = sorted((r["time"], r["surv"]) for r in km_all.collect())
-    events = [pt for pt in fit["per_time"] if pt is not None]
-
-    def g_of(t):
-        prev = 1.0
-        for tt, s in curve:
-            if tt >= t:
-                break
-            prev = s
-        return 1.0 - prev
-
-    rows_by_time = _per_time(data, active, fit["beta"], fit["means"], None)[0]
-    u_by_time = {r["time"]: np.array([r[f"u_{j}"] for j in range(p)]) for r in rows_by_time}
-    gs = np.array([g_of(t) for t, *_ in events])
-    ds = np.array([d for _, d, *_ in events], dtype=float)
-    gbar = float(np.sum(gs * ds) / np.sum(ds))
-    gc = gs - gbar
-    u2 = np.zeros(p)
-    i12 = np.zeros((p, p))
-    i22 = np.zeros((p, p))
-    for (t, d, dw, h0, h1, v_t, *_), g in zip(events, gc):
-        # Schoenfeld residuals summed over the events at t: sum of event x minus
-        # the Efron means of the d tied terms (h1 is their sum)
-        resid = u_by_time[t] - h1
-        u2 += g * resid
-        i12 += g * v_t
-        i22 += g * g * v_t
-    i11 = fit["info"]
-    vmat = i22 - i12.T @ np.linalg.inv(i11) @ i12
+    steps, survival = np.array([t for t, _ in curve], float), np.array([1.0, *(v for _, v in curve)], float)
+    events = fit["events"]
+    g = 1.0 - survival[np.searchsorted(steps, events["time"], "left")]
+    g = g - np.sum(g * events["d"]) / np.sum(events["d"])
+    # Schoenfeld residuals at a time: the covariates of its dead minus the Efron means of the tied terms.
+    u2 = g @ (events["u"] - events["mean"])
+    i12, i22 = (np.tensordot(x, events["var"], 1) for x in (g, g * g))
+    vmat = i22 - i12.T @ np.linalg.inv(fit["info"]) @ i12
     out = []
     for k, c in enumerate(active):
         chi = u2[k] ** 2 / vmat[k, k] if vmat[k, k] > 0 else math.nan
@@ -491,10 +510,8 @@ def _aft_fn(covs, beta, log_scale, dist):
             h1 = np.where(ev == 1, 1 - 2 * big_f, -big_f)
             h2 = np.where(ev == 1, -2 * big_f * (1 - big_f), -big_f * (1 - big_f))
         else:
-            sz = 0.5 * np.array([math.erfc(v / math.sqrt(2)) for v in z], dtype=float)
-            phi = np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
-            lam = np.where(sz > 0, phi / np.maximum(sz, 1e-300), z)
-            h = np.where(ev == 1, -0.5 * z * z - 0.5 * math.log(2 * math.pi), np.log(np.maximum(sz, 1e-300)))
+            log_tail, lam = normal_tail(z)
+            h = np.where(ev == 1, -0.5 * z * z - 0.5 * math.log(2 * math.pi), log_tail)
             h1 = np.where(ev == 1, -z, -lam)
             h2 = np.where(ev == 1, -1.0, -lam * (lam - z))
         return h, h1, h2
