@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import flag
 from cohortkit.operators import survival as V
+from cohortkit.operators.matching import full_match
 from cohortkit.operators import weighting as W
 from cohortkit.plans.study import CohortStudy
 
@@ -82,21 +83,26 @@ def survival_model_aic(spark: SparkSession, root: str) -> DataFrame:
     return V.survival_aic(_cox_data(spark, root), COX_COVARIATES)
 
 
-def propensity_score(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of drug exposure given age at diagnosis and sex (logistic model)."""
-    s = _s(spark, root).filter(F.col("age_at_dx_date1").isNotNull()).withColumn("sex_f", flag(F.col("sex") == "F"))
+def _propensity(analytic: DataFrame) -> DataFrame:
+    s = survival_rows(analytic).filter(F.col("age_at_dx_date1").isNotNull()).withColumn("sex_f", flag(F.col("sex") == "F"))
     return W.propensity_scores(s.withColumn("riluzole_ind", F.col("riluzole_ind").cast("int")), "riluzole_ind",
                                ("age_at_dx_date1", "sex_f"))
 
 
+def propensity_score(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of drug exposure given age at diagnosis and sex (logistic model)."""
+    return _propensity(CohortStudy(spark, root).analytic())
+
+
 def ipw_weights(spark: SparkSession, root: str) -> DataFrame:
     """Average-treatment-effect weights from the propensity score, with per-arm effective sizes."""
     return W.ipw_weights(propensity_score(spark, root))
 
 
 def _weighted_rows(spark, root) -> DataFrame:
-    s = _s(spark, root).withColumn("sex_f", flag(F.col("sex") == "F"))
-    return s.join(ipw_weights(spark, root).select("patid", "w"), "patid")
+    analytic = CohortStudy(spark, root).analytic()
+    s = survival_rows(analytic).withColumn("sex_f", flag(F.col("sex") == "F"))
+    return s.join(W.ipw_weights(_propensity(analytic)).select("patid", "w"), "patid")
 
 
 def covariate_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -111,6 +117,20 @@ def weighted_cox_robust(spark: SparkSession, root: str) -> DataFrame:
     return V.cox_robust_report(d, covs, "w")
 
 
+def full_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Subclasses of exposed and unexposed patients alike in propensity score, with matching weights."""
+    return full_match(propensity_score(spark, root))
+
+
+def matched_outcome_cox(spark: SparkSession, root: str) -> DataFrame:
+    """Cox model of death on exposure and age in the matched sample; the variance allows for subclasses."""
+    covs = ("riluzole_ind", "age_at_dx_date1")
+    analytic = CohortStudy(spark, root).analytic()
+    matched = full_match(_propensity(analytic)).filter("subclass is not null").select("patid", "subclass", "weight")
+    d = complete(survival_rows(analytic), covs).select("patid", "time", "status", *covs).join(matched, "patid")
+    return V.cox_robust_report(d, covs, "weight", cluster="subclass")
+
+
 ADJUSTED_COVARIATES = ("riluzole_ind", "age_at_dx_date1", "bmi", "cci_tot", "rgs_weak", "speech_abn", "nutr_supp")
 
 
