@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import flag
 from cohortkit.operators import cleaning as C
+from cohortkit.operators import neighbour_imputation as N
 from cohortkit.operators import reduction as R
-from cohortkit.plans.cohort_jobs import als_riluzole_augmented
+from cohortkit.plans.study import CohortStudy
 from cohortkit.sources.cdm import DataMart
 
 VITAL_SERIES = ("vitalid", "patid", "measure_date", "wt")
 
 
+def _augmented(spark: SparkSession, root: str) -> DataFrame:
+    """The augmented analytic table; only the stages that it needs are built."""
+    return CohortStudy(spark, root).augmented()
+
+
 def tukey_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Vital weights outside the 1.5 IQR Tukey fences (every row, repeats included)."""
     return C.tukey_outliers(DataMart(spark, root).vital, "wt", "vitalid")
@@ -32,7 +38,7 @@ def feature_scaling(spark: SparkSession, root: str) -> DataFrame:
 
 def median_imputation(spark: SparkSession, root: str, by: str | None = None) -> DataFrame:
     """Patient BMI with nulls filled by the median, overall or within ``by`` (e.g. 'sex')."""
-    aug = als_riluzole_augmented(spark, root)
+    aug = _augmented(spark, root)
     return C.median_impute(aug, "bmi", "patid", by=by)
 
 
@@ -62,10 +68,30 @@ def power_transforms(spark: SparkSession, root: str) -> DataFrame:
     return C.power_transforms(v, "original_bmi", "vitalid")
 
 
+def _by_regression(augmented: DataFrame) -> DataFrame:
+    return C.regression_impute(augmented.withColumn("sex_f", flag(F.col("sex") == "F")), "bmi", "patid", ("age_at_dx_date1", "sex_f", "riluzole_ind"))
+
+
 def regression_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Patient BMI with nulls filled by a least-squares prediction from age, sex and exposure."""
-    aug = als_riluzole_augmented(spark, root).withColumn("sex_f", flag(F.col("sex") == "F"))
-    return C.regression_impute(aug, "bmi", "patid", ("age_at_dx_date1", "sex_f", "riluzole_ind"))
+    return _by_regression(_augmented(spark, root))
+
+
+def _by_neighbours(augmented: DataFrame) -> DataFrame:
+    return N.knn_impute(augmented, "bmi", "patid", ("age_at_dx_date1", "riluzole_dur"), ("sex", "race"), k=5)
+
+
+def knn_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Patient BMI with nulls filled by the median of the five patients most alike in age, exposure, sex and race."""
+    return _by_neighbours(_augmented(spark, root))
+
+
+def imputation_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Size, spread and centre of patient BMI as observed and as completed by median, neighbours and regression."""
+    augmented = _augmented(spark, root)
+    observed = augmented.filter("bmi is not null").select(F.col("bmi").alias("bmi_imputed"), F.lit(0).alias("imputed"))
+    return N.imputation_summary({"observed": observed, "median": C.median_impute(augmented, "bmi", "patid"),
+                                 "knn": _by_neighbours(augmented), "regression": _by_regression(augmented)}, "bmi_imputed")
 
 
 def patient_bmi_abstraction(spark: SparkSession, root: str) -> DataFrame:
@@ -77,10 +103,10 @@ def patient_bmi_abstraction(spark: SparkSession, root: str) -> DataFrame:
 
 def pca_reduction(spark: SparkSession, root: str) -> DataFrame:
     """Principal components of standardised age, exposure duration, BMI, height and weight."""
-    return R.principal_components(als_riluzole_augmented(spark, root),
+    return R.principal_components(_augmented(spark, root),
                                   ("age_at_dx_date1", "riluzole_dur", "bmi", "ht", "wt"))
 
 
 def cooks_distance_correction(spark: SparkSession, root: str) -> DataFrame:
     """Patient BMI with Cook's distance under an intercept-only Gamma model; influential values nulled."""
-    return C.cooks_distance_gamma(als_riluzole_augmented(spark, root), "bmi", "patid")
+    return C.cooks_distance_gamma(_augmented(spark, root), "bmi", "patid")
