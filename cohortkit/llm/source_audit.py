@@ -10,13 +10,16 @@ difference of every two sources.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.common import materialise
-from cohortkit.llm.words import NOT_LETTERS, word_list
+from cohortkit.llm.common import materialise, slices
+from cohortkit.llm.words import NOT_LETTERS, spaced_words
 from cohortkit.operators.joins import checked_broadcast
 
 # Documents of a language that a term must stand in.
@@ -28,16 +31,37 @@ TERM_RANKS = 50
 # Terms and sources that one matrix covers.
 BLOCK_TERMS = 256
 BLOCK_SOURCES = 64
+# Bytes of text whose terms are counted at a time.
+COUNT_BYTES = 16 << 20
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each term in each group, for one slice of the texts at a time."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)
+        for first, stop in slices(sizes, COUNT_BYTES):
+            rows = batch.slice(first, stop - first)
+            lists = pc.split_pattern(rows["text"], " ")
+            words = lists.flatten().dictionary_encode()
+            terms, code = words.dictionary, words.indices.to_numpy().astype(np.int64)
+            doc = np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy()))
+            real = pc.not_equal(terms, "").to_numpy(zero_copy_only=False)[code]
+            held, n = np.unique(doc[real] * len(terms) + code[real], return_counts=True)
+            groups = [rows[c].dictionary_encode() for c in ("lang", "source")]
+            lang, source = (g.indices.to_numpy().astype(np.int64) for g in groups)
+            group = lang * len(groups[1].dictionary) + source
+            used, at = np.unique(group[held // len(terms)] * len(terms) + held % len(terms), return_inverse=True)
+            lang, source = np.divmod(used // len(terms), len(groups[1].dictionary))
+            yield pa.record_batch({"lang": groups[0].dictionary.take(pa.array(lang)), "source": groups[1].dictionary.take(pa.array(source)),
+                                   "term": terms.take(pa.array(used % len(terms))), "n": np.bincount(at, n, len(used)).astype(np.int64),
+                                   "docs": np.bincount(at, minlength=len(used))})
 
 
 def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """(lang, source, term, n) of the terms that stand in ``min_docs`` documents of their language at least."""
-    words = docs.select("lang", "source", word_list(F.col("text"), NOT_LETTERS).alias("words"))
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    places = words.select("lang", "source", F.explode("words").alias("term"), one.alias("n"), none.alias("docs"))
-    holders = words.select("lang", "source", F.explode(F.array_distinct("words")).alias("term"), none.alias("n"), one.alias("docs"))
-    counts = materialise(places.unionByName(holders).groupBy("lang", "source", "term")
-                         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
+    spaced = docs.select("lang", "source", spaced_words(F.col("text"), NOT_LETTERS).alias("text"))
+    counts = materialise(spaced.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
+                         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term-counts")
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= min_docs)
     return counts.drop("docs").join(kept.select("lang", "term"), ["lang", "term"])
 

@@ -13,7 +13,11 @@ NOT_LETTERS = "".join(c for c in _ASCII if c not in ascii_letters)
 NOT_ALPHANUMERIC = "".join(c for c in _ASCII if c not in ascii_letters + digits)
 
 
+def spaced_words(text: Column, breaks: str = NOT_ALPHANUMERIC) -> Column:
+    """``text`` with A-Z in lower case and a space for each of the ``breaks``."""
+    return F.translate(text, ascii_uppercase + breaks, ascii_lowercase + " " * len(breaks))
+
+
 def word_list(text: Column, breaks: str = NOT_ALPHANUMERIC) -> Column:
     """Runs of characters outside ``breaks``, with A-Z in lower case; empty for null and for texts without words."""
-    spaced = F.translate(text, ascii_uppercase + breaks, ascii_lowercase + " " * len(breaks))
-    return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
+    return F.array_remove(F.split(F.coalesce(spaced_words(text, breaks), F.lit("")), " "), "")
