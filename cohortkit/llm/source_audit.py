@@ -74,7 +74,7 @@ def _price(n: Column, total: Column | None = None) -> Column:
 
 
 def _joint_prices(table: pa.Table) -> pa.Table:
-    """Differences summed over the block's terms, for each source of one block and each of another."""
+    """Differences summed over the block's terms, for each place in one block of sources and each in another."""
     sides = []
     for column in ("left_prices", "right_prices"):
         prices = table[column].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
@@ -90,9 +90,8 @@ def _joint_prices(table: pa.Table) -> pa.Table:
     priced = joint * np.abs(price_a[:, None] - price_b[None, :])
     sums = np.add.reduceat(np.add.reduceat(priced, first_a, axis=0), first_b, axis=1)
     number, other = np.indices(sums.shape).reshape(2, -1)
-    return pa.table({"lang": pa.array([table["lang"][0].as_py()] * sums.size, pa.string()),
-                     "number": number + table["left"][0].as_py() * BLOCK_SOURCES,
-                     "other": other + table["right"][0].as_py() * BLOCK_SOURCES, "value": sums.ravel()})
+    block = {c: pa.array([table[c][0].as_py()] * sums.size, kind) for c, kind in (("lang", pa.string()), ("left", pa.int32()), ("right", pa.int32()))}
+    return pa.table({**block, "number": number, "other": other, "value": sums.ravel()})
 
 
 def pair_differences(counts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -113,10 +112,11 @@ def pair_differences(counts: DataFrame, groups: DataFrame) -> DataFrame:
     left = rows.select("lang", "term", part, F.col("block").alias("left"), F.col("prices").alias("left_prices"))
     right = rows.select("lang", "term", F.col("block").alias("right"), F.col("prices").alias("right_prices"))
     sums = (left.join(right, ["lang", "term"]).filter(F.col("left") <= F.col("right")).drop("term")
-            .groupBy("lang", "part", "left", "right").applyInArrow(_joint_prices, "lang string, number long, other long, value long"))
-    across = (F.col("number") / BLOCK_SOURCES).cast("int") != (F.col("other") / BLOCK_SOURCES).cast("int")
-    turned = sums.filter(across).select("lang", F.col("other").alias("number"), F.col("number").alias("other"), "value")
-    return sums.unionByName(turned).groupBy("lang", "number", "other").agg(F.sum("value").alias("value"))
+            .groupBy("lang", "part", "left", "right")
+            .applyInArrow(_joint_prices, "lang string, left int, right int, number long, other long, value long"))
+    number, other = (F.col("number") + F.col("left") * BLOCK_SOURCES, F.col("other") + F.col("right") * BLOCK_SOURCES)
+    turned = sums.filter("left <> right").select("lang", other.alias("number"), number.alias("other"), "value")
+    return sums.select("lang", number.alias("number"), other.alias("other"), "value").unionByName(turned).groupBy("lang", "number", "other").agg(F.sum("value").alias("value"))
 
 
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, term_ranks: int = TERM_RANKS) -> DataFrame:
