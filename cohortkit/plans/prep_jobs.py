@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import flag
 from cohortkit.operators import cleaning as C
+from cohortkit.operators import multiple_imputation as M
 from cohortkit.operators import neighbour_imputation as N
 from cohortkit.operators import reduction as R
 from cohortkit.plans.study import CohortStudy
@@ -94,6 +95,17 @@ def imputation_comparison(spark: SparkSession, root: str) -> DataFrame:
                                  "knn": _by_neighbours(augmented), "regression": _by_regression(augmented)}, "bmi_imputed")
 
 
+def mice_pmm_imputation(spark: SparkSession, root: str) -> DataFrame:
+    """Five completed copies of the analytic patients: BMI and age filled by chained equations from sex and exposure."""
+    augmented = _augmented(spark, root).withColumn("sex_f", flag(F.col("sex") == "F"))
+    return M.chained_imputation(augmented, "patid", ("bmi", "age_at_dx_date1"), ("sex_f", "riluzole_ind", "riluzole_dur"))
+
+
+def rubin_pooled_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """BMI regressed on age, sex and exposure in each completed copy, with the estimates pooled."""
+    return M.pooled_regression(mice_pmm_imputation(spark, root), "bmi", ("age_at_dx_date1", "sex_f", "riluzole_ind"))
+
+
 def patient_bmi_abstraction(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: number of BMI readings, first and last reading and date, span and median."""
     v = DataMart(spark, root).vital.select("vitalid", "patid", "measure_date", "original_bmi")
