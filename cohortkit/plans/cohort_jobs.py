@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.plans.study import STAGE_NAMES, CohortStudy
+from cohortkit.plans.study import stage_folder as study_folder
 from cohortkit.sources.stage_store import StageStore
 
 
@@ -64,7 +65,7 @@ def als_riluzole_augmented(spark: SparkSession, root: str, stage_folder: str | N
     Stages go to a fresh folder per run (``stage_folder`` when given); a rerun
     after a stop therefore never mixes partial tables of the stopped run.
     """
-    store = StageStore(spark, stage_folder, label="als-riluzole")
+    store = StageStore(spark, stage_folder or study_folder(spark, root))
     return CohortStudy(spark, root, store=store, write_all=True).run_all()
 
 

@@ -9,9 +9,12 @@ whole-cohort job does.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import cohort as C
+from cohortkit.session import work_root
 from cohortkit.sources.cdm import DataMart
 from cohortkit.sources.stage_store import StageStore
 
@@ -34,10 +37,16 @@ STAGE_NAMES = {
 FAN_OUT = ("cohort", "analytic", "augmented")
 
 
+def stage_folder(spark: SparkSession, root: str) -> str:
+    """Where the stage tables of the data mart at ``root`` are kept, run after run."""
+    return f"{work_root(spark)}/cohort-study-{sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 class CohortStudy:
     def __init__(self, spark: SparkSession, root: str, store: StageStore | None = None,
                  write_all: bool = False, study_end: str = C.STUDY_END):
         self.spark = spark
+        self.root = root
         self.mart = DataMart(spark, root)
         self.store = store
         self.write_all = write_all
@@ -46,7 +55,7 @@ class CohortStudy:
 
     def _store(self) -> StageStore:
         if self.store is None:
-            self.store = StageStore(self.spark)
+            self.store = StageStore(self.spark, stage_folder(self.spark, self.root))
         return self.store
 
     def _stage(self, name: str, build) -> DataFrame:

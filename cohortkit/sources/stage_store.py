@@ -1,29 +1,33 @@
 """Written stage tables of a multi-stage job.
 
-Each run of a job gets its own folder under the shared work root (the
-session's ``spark.checkpoint.dir`` unless a folder is passed).  A stage is
-written as Parquet and read back, which cuts the lineage at the fan-out
-points of the job, gives Catalyst exact size statistics for the joins that
-follow, and lets a failed stage be recomputed from its inputs without
-rerunning the whole job.  A rerun after a stop starts a new folder, so
-partial tables of the stopped run are never read; within a run a retried
-stage overwrites only its own output.
+A stage is written as Parquet and read back, which cuts the lineage at the
+fan-out points of the job and gives the joins that follow exact sizes.  Each
+write of a stage is a new version of its table.  A version counts from the
+moment it is whole and has passed its key audit, when it gets a marker file;
+``current`` reads the newest such version.  So a new copy replaces the earlier
+one at once, and a job that stops part-way leaves the last valid copy in place.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators.joins import key_audit
 from cohortkit.session import new_run_dir
 
+# Spark skips files with this first letter when it reads a table.
+VALID = "_VALID"
+
 
 class StageAuditError(ValueError):
     """A stage table is not unique on its key."""
 
 
 class StageStore:
-    """Stage tables of one run; a table that fails its key audit raises unless ``strict`` is off."""
+    """Stage tables below ``folder``, or below a new one; a table that fails its key audit raises unless ``strict`` is off."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, label: str = "stages",
                  strict: bool = True):
@@ -32,10 +36,15 @@ class StageStore:
         self.audits: dict[str, dict] = {}
         self.paths: dict[str, str] = {}
 
+    def _path(self, *parts: str):
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join((self.folder, *parts)))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def write(self, name: str, df: DataFrame, key: str | None = "patid") -> DataFrame:
-        """Write ``df`` as stage ``name`` (replacing this run's copy), audit, read back."""
-        path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as the new version of stage ``name``, audit it, mark it valid and read it back."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{name}/{version}"
+        df.write.parquet(path)
         self.paths[name] = path
         out = self.spark.read.parquet(path)
         if key is not None:
@@ -43,7 +52,19 @@ class StageStore:
             self.audits[name] = audit
             if self.strict and not audit["ok"]:
                 raise StageAuditError(f"stage {name}: {audit}")
+        marker, files = self._path(name, version, VALID)
+        files.create(marker).close()
         return out
 
     def read(self, name: str) -> DataFrame:
+        """The version that this store wrote."""
         return self.spark.read.parquet(self.paths[name])
+
+    def current(self, name: str) -> DataFrame | None:
+        """The newest valid version, whichever run wrote it; None if there is none."""
+        folder, files = self._path(name)
+        versions = sorted(s.getPath().getName() for s in files.listStatus(folder)) if files.exists(folder) else []
+        for version in reversed(versions):
+            if files.exists(self._path(name, version, VALID)[0]):
+                return self.spark.read.parquet(f"{self.folder}/{name}/{version}")
+        return None
