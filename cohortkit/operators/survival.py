@@ -392,7 +392,7 @@ def cox_rows(fit: dict, robust_se: np.ndarray | None = None):
         if c in fit["active"] and se_all is not None:
             j = fit["active"].index(c)
             b, se = float(fit["beta"][j]), float(se_all[j])
-            if fit["endless"][j]:  # the likelihood keeps rising, so only the direction is known
+            if j in np.flatnonzero(fit.get("endless", ())):  # the likelihood keeps rising, so only the direction is known
                 b = math.copysign(math.inf, b)
                 out.append((c, b, math.inf if b > 0 else 0.0, None, None, None, None, None))
                 continue

@@ -62,8 +62,9 @@ def analytic_set_features(spark: SparkSession, root: str) -> DataFrame:
 def als_riluzole_augmented(spark: SparkSession, root: str, stage_folder: str | None = None) -> DataFrame:
     """Whole cohort job: every stage written and audited, then the augmented table.
 
-    Stages go to a fresh folder per run (``stage_folder`` when given); a rerun
-    after a stop therefore never mixes partial tables of the stopped run.
+    Each stage replaces its earlier copy once it is whole and audited, in
+    ``stage_folder`` or the data mart's own one; a run that stops part-way
+    leaves the earlier copies valid.
     """
     store = StageStore(spark, stage_folder or study_folder(spark, root))
     return CohortStudy(spark, root, store=store, write_all=True).run_all()
