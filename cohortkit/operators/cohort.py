@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import (
+    bin_by_thresholds,
     bmi_from,
     code_in,
     days_between,
@@ -218,14 +219,16 @@ def augmented_dataset(analytic: DataFrame, bmi: DataFrame, endpoints: DataFrame)
             .join(endpoints.select("patid", "nutr_supp", "resp_supp"), "patid", "left"))
 
 
+def age_group(age) -> Column:
+    """Five age groups: under 65, then steps of five years, then 80 and over."""
+    return bin_by_thresholds(age, (65, 70, 75, 80), [f"agegrp{i}" for i in range(1, 6)])
+
+
 def analytic_features(analytic: DataFrame) -> DataFrame:
     """Model-ready features: age group, follow-up, sex/race dummies, filled codes."""
-    age = F.col("age_at_dx_date1")
-    agegrp = (F.when(age < 65, "agegrp1").when(age < 70, "agegrp2").when(age < 75, "agegrp3")
-              .when(age < 80, "agegrp4").when(age.isNotNull(), "agegrp5"))
     race_f = F.coalesce("race", F.lit("UN"))
     return analytic.select(
-        "patid", agegrp.alias("agegrp"),
+        "patid", age_group("age_at_dx_date1").alias("agegrp"),
         F.col("days_to_outcome").cast("double").alias("time"),
         F.col("outcome_status").alias("status"),
         race_f.alias("race_f"), F.coalesce("ethnicity", F.lit("UN")).alias("ethnicity_f"),

@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import key_audit
 from cohortkit.session import new_run_dir
@@ -40,13 +41,16 @@ class StageStore:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join((self.folder, *parts)))
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def write(self, name: str, df: DataFrame, key: str | None = "patid") -> DataFrame:
-        """Write ``df`` as the new version of stage ``name``, audit it, mark it valid and read it back."""
+    def write(self, name: str, df: DataFrame, key: str | None = "patid", split_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of stage ``name``, audit it, mark it valid and read it back.
+
+        ``split_by`` names a column whose values get a folder each; ``part`` reads one of them.
+        """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder}/{name}/{version}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=split_by)
         self.paths[name] = path
-        out = self.spark.read.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
         if key is not None:
             audit = key_audit(out, key)
             self.audits[name] = audit
@@ -60,6 +64,11 @@ class StageStore:
         """The version that this store wrote."""
         return self.spark.read.parquet(self.paths[name])
 
+    def part(self, name: str, **value: str) -> DataFrame:
+        """The rows of a split stage with one value of its column, without that column."""
+        (column, wanted), = value.items()
+        return self.read(name).filter(F.col(column) == wanted).drop(column)
+
     def current(self, name: str) -> DataFrame | None:
         """The newest valid version, whichever run wrote it; None if there is none."""
         folder, files = self._path(name)
