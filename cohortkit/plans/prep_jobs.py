@@ -10,9 +10,11 @@ from cohortkit.operators import cleaning as C
 from cohortkit.operators import multiple_imputation as M
 from cohortkit.operators import neighbour_imputation as N
 from cohortkit.operators import reduction as R
-from cohortkit.plans.study import CohortStudy
+from cohortkit.plans.study import CohortStudy, stage_folder
 from cohortkit.sources.cdm import DataMart
+from cohortkit.sources.stage_store import StageStore
 
+RACE_CODES = ("01", "02", "03", "04", "05", "06", "07", "OT", "UN")
 VITAL_SERIES = ("vitalid", "patid", "measure_date", "wt")
 
 
@@ -122,3 +124,35 @@ def pca_reduction(spark: SparkSession, root: str) -> DataFrame:
 def cooks_distance_correction(spark: SparkSession, root: str) -> DataFrame:
     """Patient BMI with Cook's distance under an intercept-only Gamma model; influential values nulled."""
     return C.cooks_distance_gamma(_augmented(spark, root), "bmi", "patid")
+
+
+def clean_bmi(patients: DataFrame, draws: int = 2) -> DataFrame:
+    """Patients with an outlier-free, completed BMI and indicator columns for sex and race.
+
+    ``patients`` has patid, age_at_dx_date1, sex, race and bmi_median.
+    Readings of 0 or less drop the patient.  Influential values are taken
+    back; every gap gets the mean of ``draws`` values of patients whose BMI is
+    predicted alike from age.  An unknown age counts as the mean age.
+    """
+    kept = patients.filter("bmi_median is null or bmi_median > 0")
+    facts = kept.agg(F.min("bmi_median") < F.max("bmi_median"), F.avg("age_at_dx_date1")).first()
+    corrected = C.cooks_distance_gamma(kept, "bmi_median", "patid").select("patid", F.col("bmi_median_corrected").alias("bmi_corrected"))
+    if not facts[0]:  # nothing to compare a single value or equal values with
+        corrected = kept.select("patid", F.col("bmi_median").alias("bmi_corrected"))
+    rows = kept.join(corrected, "patid", "left")
+    known = rows.select("patid", "bmi_corrected", F.coalesce("age_at_dx_date1", F.lit(facts[1] or 0.0)).alias("age"))
+    filled = (M.chained_imputation(known, "patid", ["bmi_corrected"], ["age"], sets=draws)
+              .groupBy("patid").agg(F.avg("bmi_corrected").alias("drawn")))
+    race = F.when(F.col("race").isNull() | (F.col("race") == "NI"), "UN").otherwise(F.col("race"))
+    bmi = F.coalesce("bmi_corrected", "drawn")
+    return rows.join(filled, "patid", "left").select(
+        "patid", "age_at_dx_date1", "bmi_median", "bmi_corrected", bmi.alias("bmi"),
+        flag(F.col("bmi_corrected").isNull() & bmi.isNotNull()).alias("bmi_imputed"), flag(F.col("sex") == "F").alias("sex_f"),
+        *[flag(race == c).alias(f"race_{c.lower()}") for c in RACE_CODES])
+
+
+def bmi_clean_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cohort's cleaned BMI data set: readings abstracted, corrected, completed and encoded."""
+    cohort = CohortStudy(spark, root).cohort().select("patid", "age_at_dx_date1", "sex", "race")
+    patients = cohort.join(patient_bmi_abstraction(spark, root).select("patid", "bmi_median"), "patid", "left")
+    return StageStore(spark, f"{stage_folder(spark, root)}/bmi-clean").write("bmi_clean_dataset", clean_bmi(patients))
