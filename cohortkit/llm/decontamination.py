@@ -1,10 +1,10 @@
 """Find passages of test items in a corpus with a positional inverted index.
 
 An item is cut into windows of consecutive words.  The index stores where the
-rarest words of each window stand in the corpus.  A window's lists are then
-intersected from its rarest word on, each shifted by the word's offset in the
-window.  What is left lies at the window's place, or near it, and the exact
-matches among that are confirmed word by word.
+rarest words of each window stand in the corpus, text by text.  A window's
+lists are then intersected within each text from its rarest word on, each
+shifted by the word's offset in the window.  What is left lies at the window's
+place, or near it, and the exact matches among that are confirmed word by word.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ WINDOW = 10
 LISTS = 3
 # A near match has each of these words at most this many words from its place.
 SLOP = 2
+# A text's postings are kept in stretches of so many words, so that a long text is not one large row.
+STRETCH = 4096
 # Rows with the same key have the same text, so their matches are the same.
 KEY = ["row_id", "text_hash"]
 
@@ -55,37 +57,56 @@ def rarest_terms(windows: DataFrame, docs: DataFrame, lists: int = LISTS) -> Dat
             .select("window", F.slice("ranked", 1, lists).alias("ranked")))
 
 
-def positional_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The written postings of ``terms``: one row (term, row_id, text_hash, position) for each place in the corpus."""
-    places = docs.select(*KEY, F.posexplode(word_list(F.col("text"))).alias("position", "term"))
-    return materialise(places.join(checked_broadcast(terms), "term").distinct(), "postings")
+def _stretch(position: Column) -> Column:
+    return F.greatest(F.floor(position / STRETCH), F.lit(0))
+
+
+def positional_index(docs: DataFrame, terms: DataFrame, margin: int = WINDOW + SLOP) -> DataFrame:
+    """The written postings of ``terms``: a row (row_id, text_hash, stretch, postings) for each stretch of a text.
 
+    ``postings`` has each (position, term) in order, with those up to ``margin`` words before and after the stretch.
+    """
+    position = F.col("position")
+    places = docs.select(*KEY, F.posexplode(word_list(F.col("text"))).alias("position", "term"))
+    stretches = F.explode(F.sequence(_stretch(position - margin), _stretch(position + margin))).alias("stretch")
+    return materialise(places.join(checked_broadcast(terms), "term").select(*KEY, stretches, "position", "term")
+                       .groupBy(*KEY, "stretch").agg(F.sort_array(F.collect_set(F.struct("position", "term"))).alias("postings")), "postings")
 
-def _intersect(candidates: DataFrame, index: DataFrame, k: int, slop: int) -> DataFrame:
-    """Candidates whose ``k``-th word stands within ``slop`` words of its place; ``exact`` stays where it stands right there."""
-    kept = [*KEY, "window", "start", "ranked"]
-    word = F.get("ranked", F.lit(k))
-    wanted = (candidates.filter(F.size("ranked") > k).withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-              .withColumn("term", word["term"]).withColumn("position", F.col("start") + word["place"] + F.col("shift")))
-    near = (wanted.join(index, [*KEY, "term", "position"]).groupBy(*kept)
-            .agg(F.max(F.col("exact") & (F.col("shift") == 0)).alias("exact")))
-    return near.unionByName(candidates.filter(F.size("ranked") <= k))
 
+def _intersect(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
+    """(row_id, text_hash, window, start, exact) where all of a window's ``ranked`` words stand within ``slop`` words of their places.
 
-def find_windows(docs: DataFrame, windows: DataFrame, lists: int = LISTS, slop: int = SLOP) -> DataFrame:
+    ``start`` counts from the rarest word; ``exact`` says whether all stand right there.
+    """
+    first = F.col("ranked")[0]
+    # A window of one word, however often repeated, has no other list and is held against its own.
+    others = F.when(F.size("ranked") > 1, F.slice("ranked", 2, F.size("ranked"))).otherwise(F.col("ranked"))
+    rarest = windows.select("window", first["term"].alias("term"), first["place"].alias("place"), others.alias("others"))
+    found = (index.select(*KEY, "stretch", "postings", F.posexplode("postings").alias("at", "posting"))
+             .select(*KEY, "stretch", "postings", "at", "posting.*").filter(F.col("stretch") == _stretch(F.col("position")))
+             .join(checked_broadcast(rarest), "term")
+             .select(*KEY, "postings", "at", "window", "place", (F.col("position") - F.col("place")).alias("start"),
+                     F.size("others").alias("lists"), F.explode("others").alias("word")))
+    # A position has one posting at most, so a word that is ``reach`` words away is no more than ``reach`` postings away.
+    reach = F.abs(F.col("word.place") - F.col("place")) + slop
+    around = F.slice("postings", F.greatest(F.col("at") + 1 - reach, F.lit(1)), 2 * reach + 1)
+    shift = F.col("posting.position") - F.col("start") - F.col("word.place")
+    return (found.select(*KEY, "window", "start", "lists", "word", F.explode(around).alias("posting"))
+            .filter((F.col("posting.term") == F.col("word.term")) & (F.abs(shift) <= slop))
+            .groupBy(*KEY, "window", "start", "lists")
+            .agg(F.size(F.collect_set("word.place")).alias("near"), F.count_if(shift == 0).alias("right_there"))
+            .filter("near = lists").select(*KEY, "window", "start", (F.col("right_there") == F.col("lists")).alias("exact")))
+
+
+def find_windows(docs: DataFrame, windows: DataFrame, size: int = WINDOW, lists: int = LISTS, slop: int = SLOP) -> DataFrame:
     """(row_id, text_hash, window, start, exact) for each place where a window matches exactly or nearly.
 
-    ``docs`` is keyed.  A near match has the window's rarest words within ``slop`` words of their places,
-    counted from the rarest one; ``start`` is the word at which the window would begin.
+    ``docs`` is keyed; ``windows`` have at most ``size`` words.  A near match has the window's rarest words within
+    ``slop`` words of their places, counted from the rarest one; ``start`` is the word at which the window would begin.
     """
     ranked = materialise(rarest_terms(windows, docs, lists), "rarest")
-    index = positional_index(docs, ranked.select(F.explode("ranked.term").alias("term")).distinct())
-    first = ranked.select("window", "ranked", F.col("ranked")[0]["term"].alias("term"), F.col("ranked")[0]["place"].alias("place"))
-    found = (index.join(checked_broadcast(first), "term")
-             .select(*KEY, "window", (F.col("position") - F.col("place")).alias("start"), "ranked", F.lit(True).alias("exact")))
-    for k in range(1, lists):
-        found = _intersect(found, index, k, slop)
-    found = materialise(found.drop("ranked"), "candidates")
+    index = positional_index(docs, ranked.select(F.explode("ranked.term").alias("term")).distinct(), size + slop)
+    found = materialise(_intersect(index, ranked, slop), "candidates")
     # Only texts with a candidate are read again, to compare all words of the window.
     asked = (found.filter("exact and start >= 0").join(checked_broadcast(windows.select("window", "terms")), "window")
              .groupBy(*KEY).agg(F.collect_list(F.struct("window", "start", "terms")).alias("asked")))
@@ -118,7 +139,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, size: int = WINDOW, sl
     docs = _keyed(docs)
     cut = materialise(item_windows(items, size), "windows")
     windows = cut.select("window", "terms").distinct()
-    found = materialise(find_windows(docs, windows, slop=slop), "matches")
+    found = materialise(find_windows(docs, windows, size, slop=slop), "matches")
     lengths = checked_broadcast(windows.select("window", F.size("terms").alias("length")))
     spans = (found.filter("exact").join(lengths, "window").groupBy(*KEY)
              .agg(F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("stop")))).alias("spans"))

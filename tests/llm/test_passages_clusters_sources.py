@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from cohortkit.llm import repeated_strings, source_audit
+from cohortkit.llm import decontamination, repeated_strings, source_audit
 from cohortkit.llm.centroids import cluster_vectors
 from cohortkit.llm.decontamination import find_test_passages
 from cohortkit.llm.order_fingerprints import add_fingerprints, compare_texts, fingerprint, likeness
@@ -42,7 +42,9 @@ def corpus():
     return docs, items
 
 
-def test_passages_are_those_of_brute_force(spark):
+@pytest.mark.parametrize("stretch", [4096, 16])
+def test_passages_are_those_of_brute_force(spark, monkeypatch, stretch):
+    monkeypatch.setattr(decontamination, "STRETCH", stretch)
     docs, items = corpus()
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows: dict = {}
@@ -74,6 +76,37 @@ def test_a_passage_with_a_word_put_in_is_a_near_match(spark):
     assert [(got[k]["items"], got[k]["near_items"]) for k in (1, 2, 3)] == [(["p"], []), ([], ["p"]), ([], [])]
 
 
+def test_near_matches_across_stretches_repeated_rows_and_windows_of_few_words(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "STRETCH", 8)
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
+    near = passage[:5] + ["new"] + passage[5:]
+    docs = [(k, " ".join(["filler"] * k + near)) for k in range(17)] + [(3, " ".join(["filler"] * 3 + near))] * 2
+    docs += [(20, "so so so"), (21, "so it is"), (22, "it so"), (None, None)]
+    items = spark.createDataFrame([("p", " ".join(passage)), ("one", "so so"), ("two", "so it")], "item_id string, text string")
+    got = sorted((r["doc_id"] if r["doc_id"] is not None else -1, r["items"], r["near_items"])
+                 for r in find_test_passages(spark.createDataFrame(docs, "doc_id long, text string"), items).collect())
+    want = [(k, [], ["p"]) for k, _ in docs[:19]] + [(20, ["one"], []), (21, ["two"], ["one"]), (22, [], ["one", "two"]), (-1, [], [])]
+    assert got == sorted(want)
+
+
+def test_lists_are_intersected_without_moving_the_index(spark, monkeypatch):
+    plans = {}
+
+    def recorded(df, label, write=decontamination.materialise):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, label)
+
+    monkeypatch.setattr(decontamination, "materialise", recorded)
+    docs, items = corpus()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        find_test_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only what is found is grouped.
+    assert "SortMergeJoin" not in plans["candidates"] and plans["candidates"].count("Exchange hashpartitioning") == 1
+
+
 def test_clusters_are_those_of_brute_force(spark):
     rng = random.Random(5)
     rows = [(k, [rng.uniform(-1, 1) + (k % 3) * 2 for _ in range(4)]) for k in range(40)]
