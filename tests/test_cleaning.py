@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from conftest import assert_same, data_dir, duck
@@ -44,6 +45,33 @@ def test_locf_and_interpolation_on_built_rows(spark):
     assert interp[6] is None and interp[7] is None and interp[9] is None
 
 
+def odd_series(spark):
+    """Made-up readings: repeated ids, null patients, days and weights, and patients of very different size."""
+    rng = random.Random(4)
+    rows = [(k, rng.choice([1, 1, 1, 2, 3, None]), rng.choice([None, *[dt.date(2020, 1, d) for d in range(1, 20)]]),
+             rng.choice([None, None, float(rng.randrange(50, 90))])) for k in range(300)]
+    rows += [(900, 7, dt.date(2020, 1, 1), 20.0), (900, 7, dt.date(2020, 1, 1), 10.0), (901, 7, dt.date(2020, 1, 3), None),
+             (902, 7, dt.date(2020, 1, 5), 40.0), (902, 7, dt.date(2020, 1, 5), 30.0)]
+    return spark.createDataFrame(rows, "vitalid long, patid long, measure_date date, wt double")
+
+
+@pytest.mark.parametrize("fill", [C.linear_interpolate])
+def test_fills_are_the_same_for_patients_ordered_whole_or_by_day(spark, monkeypatch, fill):
+    df, got = odd_series(spark), []
+    for limit in (100_000, 60, 0):
+        monkeypatch.setattr(C, "LARGE_ENTITY_ROWS", limit)
+        got.append(sorted(map(tuple, fill(df, "patid", "measure_date", "vitalid", "wt", "filled").collect()), key=repr))
+    assert got[0] == got[1] == got[2] and len(got[0]) == df.count()
+    assert next(r[4] for r in got[0] if r[0] == 901) == (25.0 if fill is C.linear_interpolate else 20.0)
+    assert not fill(df.limit(0), "patid", "measure_date", "vitalid", "wt", "filled").count()
+
+
+@pytest.mark.parametrize("fill", [C.linear_interpolate])
+def test_fills_move_each_row_once(spark, fill):
+    plan = fill(odd_series(spark), "patid", "measure_date", "vitalid", "wt", "filled")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_median_imputation_by_stratum(spark):
     # null sex is a stratum of its own; a stratum without values stays null
     rows = [(1, "F", 20.0), (2, "F", None), (3, "F", 30.0), (4, "M", None), (5, None, 40.0), (6, None, None),
