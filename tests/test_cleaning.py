@@ -55,7 +55,7 @@ def odd_series(spark):
     return spark.createDataFrame(rows, "vitalid long, patid long, measure_date date, wt double")
 
 
-@pytest.mark.parametrize("fill", [C.linear_interpolate])
+@pytest.mark.parametrize("fill", [C.linear_interpolate, C.locf_impute])
 def test_fills_are_the_same_for_patients_ordered_whole_or_by_day(spark, monkeypatch, fill):
     df, got = odd_series(spark), []
     for limit in (100_000, 60, 0):
@@ -66,7 +66,7 @@ def test_fills_are_the_same_for_patients_ordered_whole_or_by_day(spark, monkeypa
     assert not fill(df.limit(0), "patid", "measure_date", "vitalid", "wt", "filled").count()
 
 
-@pytest.mark.parametrize("fill", [C.linear_interpolate])
+@pytest.mark.parametrize("fill", [C.linear_interpolate, C.locf_impute])
 def test_fills_move_each_row_once(spark, fill):
     plan = fill(odd_series(spark), "patid", "measure_date", "vitalid", "wt", "filled")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Join" not in plan
